@@ -151,7 +151,7 @@ def customers_dedup(customers: DataFrame) -> DataFrame:
 
 def end_date(col: str = "contract_end_date"):
     """contract_end_date text read as a YYYY-MM-DD date (NULL if not a date)."""
-    return F.try_to_date(F.col(col), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.col(col), "yyyy-MM-dd")
 
 
 def customer_enrich(current: DataFrame, phone_codes: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
