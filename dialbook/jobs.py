@@ -285,3 +285,90 @@ def approx_duration_quantiles(spark, tables_dir):
 
 def approx_top_callers(spark, tables_dir):
     return R.approx_top_callers(_fact(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- churn cases and models
+
+def case_table(spark, tables_dir):
+    """One churn case per customer and calendar month (years pooled)."""
+    from dialbook.plans.churn import build_cases
+    return build_cases(spark, tables_dir)
+
+
+def case_table_leak_free(spark, tables_dir):
+    """Monthly churn cases using only what is known by the end of the case month."""
+    from dialbook.plans import features as FE
+    wh = _wh(spark, tables_dir)
+    return FE.case_table_leak_free(wh.fact, wh.customers, wh.raw.customer_service)
+
+
+def case_count(spark, tables_dir):
+    from dialbook.plans import features as FE
+    return FE.case_count(case_table(spark, tables_dir))
+
+
+def train_test_split(spark, tables_dir):
+    """Write test, training and label tables; return every case's assignment."""
+    from dialbook.plans.churn import prepare
+    return prepare(spark, tables_dir).assigned
+
+
+def undersample_training(spark, tables_dir):
+    from dialbook.plans.churn import prepare
+    return prepare(spark, tables_dir).balanced.select("case_id", "churned", "bucket")
+
+
+def model_attributes(spark, tables_dir):
+    from dialbook.plans import features as FE
+    from dialbook.plans.churn import prepare
+    return FE.model_attributes(prepare(spark, tables_dir).train)
+
+
+def _train_job(spark, tables_dir, algorithm, training_set):
+    from dialbook.plans.churn import prepare, score_test, train_and_save
+    samples = prepare(spark, tables_dir)
+    trained = train_and_save(samples, algorithm, training_set)
+    return score_test(samples, trained).select("case_id", "prediction", "churn_probability")
+
+
+def train_decision_tree(spark, tables_dir):
+    return _train_job(spark, tables_dir, "decision_tree", "full")
+
+
+def train_decision_tree_balanced(spark, tables_dir):
+    return _train_job(spark, tables_dir, "decision_tree", "balanced")
+
+
+def train_naive_bayes(spark, tables_dir):
+    return _train_job(spark, tables_dir, "naive_bayes", "full")
+
+
+def train_naive_bayes_balanced(spark, tables_dir):
+    return _train_job(spark, tables_dir, "naive_bayes", "balanced")
+
+
+def train_random_forest(spark, tables_dir):
+    return _train_job(spark, tables_dir, "random_forest", "full")
+
+
+def train_random_forest_balanced(spark, tables_dir):
+    return _train_job(spark, tables_dir, "random_forest", "balanced")
+
+
+def churn_scoring(spark, tables_dir, algorithm="random_forest", training_set="full"):
+    """Score the test sample with a saved model loaded back from storage."""
+    from dialbook.plans import models as M
+    from dialbook.plans.churn import prepare, train_and_save
+    samples = prepare(spark, tables_dir)
+    trained = train_and_save(samples, algorithm, training_set)
+    return M.score(M.load(trained.path), samples.test)
+
+
+def confusion_matrix(spark, tables_dir):
+    from dialbook.plans.churn import compare_models, prepare
+    return compare_models(prepare(spark, tables_dir))[0]
+
+
+def churn_model_comparison(spark, tables_dir):
+    from dialbook.plans.churn import compare_models, prepare
+    return compare_models(prepare(spark, tables_dir))[1]

@@ -314,3 +314,79 @@ SILENT_CUSTOMERS = with_warehouse("""
 SELECT phone_number FROM current_contract c
 WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.phone_number = c.phone_number)""")
 LAST_CALL_BY_CUSTOMER = with_warehouse("SELECT phone_number, max(call_time) AS last_call FROM fact GROUP BY 1")
+
+
+# ---------------------------------------------------------------- churn cases and samples
+
+def _bucket(case_id: str, seed: str = "0") -> str:
+    return f"CAST(('0x' || substr(md5('{seed}:' || {case_id}), 1, 8))::UBIGINT % 100 AS INTEGER)"
+
+
+CASE_CTES = f""",
+monthly AS (
+  SELECT f.phone_number, CAST(month(f.call_time) AS INTEGER) AS month_num,
+    CAST(sum(f.total_cost) AS DECIMAL(28,2)) AS cost_per_month, count(*) AS total_calls,
+    CAST(max(CASE WHEN f.call_type = 4 THEN 1 ELSE 0 END) AS INTEGER) AS made_roaming,
+    CAST(max(CASE WHEN f.call_type = 3 THEN 1 ELSE 0 END) AS INTEGER) AS made_international
+  FROM fact f WHERE f.call_time IS NOT NULL
+    AND EXISTS (SELECT 1 FROM cust c WHERE c.phone_number = f.phone_number)
+  GROUP BY 1, 2
+),
+cases AS (
+  SELECT m.phone_number || CAST(m.month_num AS VARCHAR) AS case_id, m.phone_number, m.month_num,
+    m.cost_per_month, m.total_calls, c.plan_id, c.nrs, c.age, c.county,
+    {_hundredths(_round_div(_months31(f"coalesce(CAST(date_trunc('month', {END_DATE}) AS DATE), {AS_OF})", 'c.contract_start_date') + ' * 100', '372'), 'DECIMAL(5,2)')} AS years_under_contract,
+    CASE WHEN EXISTS (SELECT 1 FROM customer_service s WHERE s.phone_number = m.phone_number) THEN 1 ELSE 0 END AS made_custserv,
+    m.made_roaming, m.made_international,
+    CASE WHEN {END_DATE} IS NOT NULL AND m.month_num = month({END_DATE}) - 1 THEN 1 ELSE 0 END AS churned
+  FROM monthly m JOIN cust c ON c.phone_number = m.phone_number
+),
+assigned AS (
+  SELECT case_id, churned, {_bucket('case_id')} AS bucket FROM cases
+)"""
+
+CASE_TABLE = f"WITH {WAREHOUSE_CTES}{CASE_CTES}\nSELECT * FROM cases"
+CASE_COUNT = (f"WITH {WAREHOUSE_CTES}{CASE_CTES}\n"
+              "SELECT count(*) AS cases, count(CASE WHEN churned = 1 THEN 1 END) AS churned_cases FROM cases")
+TRAIN_TEST_SPLIT = (f"WITH {WAREHOUSE_CTES}{CASE_CTES}\n"
+                    "SELECT case_id, churned, bucket, CASE WHEN bucket <= 20 THEN 'test' ELSE 'train' END AS sample "
+                    "FROM assigned")
+UNDERSAMPLE_TRAINING = (f"WITH {WAREHOUSE_CTES}{CASE_CTES}\n"
+                        "SELECT case_id, churned, bucket FROM assigned "
+                        "WHERE bucket > 20 AND (churned = 1 OR bucket > 80)")
+
+_ATTRIBUTES = [
+    ("phone_number", "categorical", "identifier"), ("month_num", "numerical", "input"),
+    ("cost_per_month", "numerical", "input"), ("total_calls", "numerical", "input"),
+    ("plan_id", "numerical", "input"), ("nrs", "categorical", "input"), ("age", "numerical", "input"),
+    ("county", "categorical", "input"), ("years_under_contract", "numerical", "input"),
+    ("made_custserv", "numerical", "input"), ("made_roaming", "numerical", "input"),
+    ("made_international", "numerical", "input"), ("churned", "numerical", "target"),
+]
+
+MODEL_ATTRIBUTES = (
+    f"WITH {WAREHOUSE_CTES}{CASE_CTES},\n"
+    f"train AS (SELECT * FROM cases WHERE {_bucket('case_id')} > 20)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS attribute_name, '{kind}' AS attribute_type, '{role}' AS role, "
+        f"count(*) - count({name}) AS nulls, count(DISTINCT {name}) AS distinct_values FROM train"
+        for name, kind, role in _ATTRIBUTES))
+
+CASE_TABLE_LEAK_FREE = f"""WITH {WAREHOUSE_CTES},
+monthly AS (
+  SELECT f.phone_number, {BILL_MONTH} AS case_month,
+    CAST(sum(f.total_cost) AS DECIMAL(28,2)) AS cost_per_month, count(*) AS total_calls,
+    CAST(max(CASE WHEN f.call_type = 4 THEN 1 ELSE 0 END) AS INTEGER) AS made_roaming,
+    CAST(max(CASE WHEN f.call_type = 3 THEN 1 ELSE 0 END) AS INTEGER) AS made_international
+  FROM fact f WHERE f.call_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.phone_number || '|' || strftime(m.case_month, '%Y-%m') AS case_id, m.phone_number, m.case_month,
+  m.cost_per_month, m.total_calls, c.plan_id, c.nrs,
+  CAST(floor({_months31('last_day(m.case_month)', 'c.dob')} / 372.0) AS INTEGER) AS age, c.county,
+  {_hundredths(_round_div(_months31('last_day(m.case_month)', 'c.contract_start_date') + ' * 100', '372'), 'DECIMAL(5,2)')} AS years_under_contract,
+  CASE WHEN EXISTS (SELECT 1 FROM customer_service s WHERE s.phone_number = m.phone_number
+       AND CAST(date_trunc('month', s.call_time) AS DATE) = m.case_month) THEN 1 ELSE 0 END AS made_custserv,
+  m.made_roaming, m.made_international,
+  CASE WHEN CAST(date_trunc('month', {END_DATE}) AS DATE) = CAST(m.case_month + INTERVAL 1 MONTH AS DATE)
+       THEN 1 ELSE 0 END AS churned
+FROM monthly m JOIN cust c ON c.phone_number = m.phone_number"""
