@@ -390,3 +390,14 @@ SELECT m.phone_number || '|' || strftime(m.case_month, '%Y-%m') AS case_id, m.ph
   CASE WHEN CAST(date_trunc('month', {END_DATE}) AS DATE) = CAST(m.case_month + INTERVAL 1 MONTH AS DATE)
        THEN 1 ELSE 0 END AS churned
 FROM monthly m JOIN cust c ON c.phone_number = m.phone_number"""
+
+
+# ---------------------------------------------------------------- running totals kept by streams
+
+MONTHLY_BILLS_STREAM = with_warehouse(f"""
+SELECT phone_number, {BILL_MONTH} AS bill_month, count(*) AS calls, {REVENUE}
+FROM fact WHERE call_time IS NOT NULL GROUP BY 1, 2""")
+
+DAILY_REVENUE_STREAM = with_warehouse(f"""
+SELECT CAST(call_time AS DATE) AS call_date, count(*) AS calls, {REVENUE}
+FROM fact WHERE call_time IS NOT NULL GROUP BY 1""")
