@@ -22,9 +22,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 from dialbook.schemas import LOOKUP_ROW_LIMIT
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def checked_broadcast(df: DataFrame, limit: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` itself."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` itself.
+
+    The check reads at most ``limit + 1`` rows and is remembered per plan, so
+    a lookup used by many jobs of one session is counted once.
+    """
+    key = (df.semanticHash(), limit)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",

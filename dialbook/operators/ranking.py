@@ -16,13 +16,18 @@ from dialbook.operators.joins import hot_keys, salted_join
 
 
 def rank_desc(df: DataFrame, value: str, rank_col: str = "ranking", ranges: int = 64,
-              salt_by: list[str] | None = None) -> DataFrame:
+              salt_by: list[str] | None = None, materialize: bool = True) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows of ``df`` with a larger ``value``.
 
     Ties share a rank and leave gaps; a NULL value counts as larger than any
     other value.  ``salt_by`` names columns that spread rows of a very common
-    value over several tasks when ranks are joined back.
+    value over several tasks when ranks are joined back.  With
+    ``materialize`` the input is checkpointed first (to the session's
+    checkpoint folder), so the quantile pass and the ranking pass read it
+    instead of recomputing it.
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     v = F.col(value)
     key = F.concat(F.when(v.isNull(), F.lit("N")).otherwise(F.lit("V")),
                    F.coalesce(v.cast("string"), F.lit("")))

@@ -34,7 +34,7 @@ from dialbook.functions.money import price_call
 from dialbook.operators.joins import checked_broadcast, hot_keys, salted_join
 from dialbook.operators.prefix import longest_prefix_match
 from dialbook.operators.quality import check_foreign_key, check_primary_key, reconcile_counts
-from dialbook.sources.tables import load_tables, rename_lookup_headers
+from dialbook.sources.tables import load_raw, rename_lookup_headers
 
 AS_OF = dt.date(2021, 12, 1)   # reference date for ages and open contracts
 OFF_PEAK_FROM = 17             # off-peak starts at 17:00 ...
@@ -43,21 +43,29 @@ CALL_TYPES = {"peak": 1, "off_peak": 2, "international": 3, "roaming": 4,
               "voicemail": 5, "customer_care": 6}
 
 
-@dataclass
 class RawTables:
-    calls: DataFrame
-    voicemails: DataFrame
-    customer_service: DataFrame
-    customers: DataFrame
-    call_rates: DataFrame
-    contract_plans: DataFrame
-    rate_types: DataFrame
-    phone_codes: DataFrame
-    nrs_descriptor: DataFrame
+    """The raw tables of one folder, each loaded (and type-checked) on first use.
+
+    Frames can also be given directly, as tests and streams do.
+    """
+
+    NAMES = tuple(schemas.RAW)
+
+    def __init__(self, spark: SparkSession | None = None, tables_dir: str | None = None, **frames):
+        self._spark, self._dir, self._frames = spark, tables_dir, dict(frames)
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "RawTables":
-        return cls(**load_tables(spark, tables_dir))
+        return cls(spark, tables_dir)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in RawTables.NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._dir is None:
+                raise AttributeError(f"table {name} was not given")
+            self._frames[name] = load_raw(self._spark, self._dir, name)
+        return self._frames[name]
 
     @property
     def plans(self) -> DataFrame:
