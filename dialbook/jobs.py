@@ -236,6 +236,12 @@ def customer_360(spark, tables_dir):
     return R.customer_360(wh.fact, wh.customers)
 
 
+
+def billing_reports(spark, tables_dir):
+    """Write the warehouse and every report over it; return the index of written reports."""
+    from dialbook.plans.report_suite import write_billing_reports
+    return write_billing_reports(spark, tables_dir)
+
 # ---------------------------------------------------------------- usage reports
 
 def calls_by_customer(spark, tables_dir):
