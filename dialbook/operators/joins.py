@@ -55,13 +55,20 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
 
 
 def salted_join(big: DataFrame, dim: DataFrame, key: str, hot: DataFrame,
-                salt_by: list[str | Column], how: str = "left", salts: int = 32) -> DataFrame:
+                salt_by: list[str | Column], how: str = "left", salts: int = 32,
+                distinct: bool = False) -> DataFrame:
     """Equi-join ``big`` to ``dim`` on ``key`` with the hot keys split ``salts`` ways.
 
     ``salt_by`` are columns of ``big`` whose hash picks a row's salt; they
     must be deterministic so a retried task sends rows to the same sub-key.
     ``dim`` must hold at most one row per key for the result to equal a plain
     join; rows of ``big`` whose key is NULL never match, as in a plain join.
+
+    ``distinct=True`` also removes repeated rows of ``big``.  Copies of a
+    row share its key and its salt, so the join's hash partitioning on
+    ``(key, salt)`` already puts them in one task: the dedup runs inside the
+    join's partitions and ``big`` crosses the network once instead of twice
+    (once for a separate distinct, once for the join).
     """
     marks = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
     hashed = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in salt_by])
@@ -74,4 +81,7 @@ def salted_join(big: DataFrame, dim: DataFrame, key: str, hot: DataFrame,
                       F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
                       .otherwise(F.array(F.lit(0)))))
                   .drop("_hot"))
-    return big_salted.join(dim_salted, [key, "_salt"], how).drop("_salt")
+    joined = big_salted.join(dim_salted, [key, "_salt"], how)
+    if distinct:
+        joined = joined.distinct()
+    return joined.drop("_salt")

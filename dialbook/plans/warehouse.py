@@ -3,20 +3,25 @@
 The plan, end to end::
 
     calls --parse flags--> classify --+
-    voicemails ----------------------+--> union --> distinct (5 columns)
+    voicemails ----------------------+--> union (copies kept), salt per row
     customer_service ----------------+                |
                                                       v
-    customers --newest contract per phone--> salted join on phone_number
+    customers --newest contract per phone--> salted join on (phone_number, salt)
+                                                      |
+                                       distinct inside the join's partitions
                                                       |
     call_rates (broadcast, size checked) ---------> join on (plan, type)
                                                       |
                                                       v
                                            total_cost in exact cents
 
-Shuffles: one for the distinct (map-side dedup collapses re-deliveries), one
-for the customer join (hot calling numbers are salted), one for the contract
-dedup (a partial max, so repeated contracts cannot skew it).  The lookups are
-fixed-size and broadcast after a row-count check.
+Shuffles: the connection records cross the network once, hash partitioned
+on (phone_number, salt) for the contract join.  A row's salt is a hash of its
+own record columns, so copies of a record land in the same task and the
+distinct needs no shuffle of its own.  Hot calling numbers are spread over
+the salts.  The contracts take one shuffle for their dedup (a partial max, so
+repeated contracts cannot skew it) and one to meet the records.  The lookups
+are fixed-size and broadcast after a row-count check.
 """
 
 from __future__ import annotations
@@ -121,19 +126,25 @@ def call_classify(calls: DataFrame) -> DataFrame:
                          "recorded_at", call_type.cast("int").alias("call_type"))
 
 
-def calls_merge(classified: DataFrame, voicemails: DataFrame, customer_service: DataFrame) -> DataFrame:
-    """Distinct five-column connection records of the three sources.
-
-    recorded_at is not carried, so re-deliveries collapse while a re-issue
-    with a corrected duration stays a second record.
-    """
+def connection_records(classified: DataFrame, voicemails: DataFrame,
+                       customer_service: DataFrame) -> DataFrame:
+    """The five-column connection records of the three sources, copies kept."""
     cols = schemas.MERGED_RECORD
     parts = [
         classified.select(*cols),
         voicemails.select(*cols[:-1], F.col("call_type_id").alias("call_type")),
         customer_service.select(*cols[:-1], F.col("call_type_id").alias("call_type")),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def calls_merge(classified: DataFrame, voicemails: DataFrame, customer_service: DataFrame) -> DataFrame:
+    """Distinct five-column connection records of the three sources.
+
+    recorded_at is not carried, so re-deliveries collapse while a re-issue
+    with a corrected duration stays a second record.
+    """
+    return connection_records(classified, voicemails, customer_service).distinct()
 
 
 # ---------------------------------------------------------------- customers
@@ -199,16 +210,20 @@ def calling_hot_keys(raw: RawTables, min_share: float = 0.01) -> DataFrame:
     return hot_keys(phones, "phone_number", min_share)
 
 
-def contracted_connections(merged: DataFrame, current: DataFrame, hot: DataFrame) -> DataFrame:
-    """Merged records with the caller's current contract attached.
+def contracted_connections(records: DataFrame, current: DataFrame, hot: DataFrame,
+                           dedup: bool = True) -> DataFrame:
+    """Distinct connection records with the caller's current contract attached.
 
     Adds contract_found, plan_id and contract_end_date (NULL when the number
-    is no customer's).
+    is no customer's).  With ``dedup`` the copies in ``records`` are removed
+    inside the contract join's partitions, so the records are shuffled once;
+    the result equals joining :func:`calls_merge` to the contracts.
     """
     contracts = current.select("phone_number", "plan_id", "contract_end_date",
                                F.lit(True).alias("contract_found"))
-    joined = salted_join(merged, contracts, "phone_number", hot,
-                         salt_by=["connection_id", "call_time", "duration"], how="left")
+    joined = salted_join(records, contracts, "phone_number", hot,
+                         salt_by=["connection_id", "call_time", "duration"], how="left",
+                         distinct=dedup)
     return joined.withColumn("contract_found", F.coalesce(F.col("contract_found"), F.lit(False)))
 
 
@@ -247,9 +262,10 @@ class Warehouse:
 
 def build(raw: RawTables, as_of: dt.date = AS_OF, hot_share: float = 0.01) -> Warehouse:
     classified = call_classify(raw.calls)
-    merged = calls_merge(classified, raw.voicemails, raw.customer_service)
+    records = connection_records(classified, raw.voicemails, raw.customer_service)
+    merged = records.distinct()
     current = customers_dedup(raw.customers)
-    contracted = contracted_connections(merged, current, calling_hot_keys(raw, hot_share))
+    contracted = contracted_connections(records, current, calling_hot_keys(raw, hot_share))
     priced = price(contracted, raw.call_rates)
     return Warehouse(raw=raw, merged=merged, current=current, priced=priced, as_of=as_of)
 

@@ -71,7 +71,7 @@ def append_new_records(batch: DataFrame, contracts: DataFrame, call_rates: DataF
             fresh = records.join(seen, cond, "left_anti")
         else:
             fresh = records
-        priced = price(contracted_connections(fresh, contracts, hot_keys(fresh, "phone_number")), call_rates)
+        priced = price(contracted_connections(fresh, contracts, hot_keys(fresh, "phone_number"), dedup=False), call_rates)
         (priced.select(*schemas.FACT.fieldNames())
          .withColumn("call_date", F.to_date("call_time"))
          .write.mode("append").partitionBy("call_date").parquet(fact_path))
