@@ -88,7 +88,13 @@ def primary_key_violations(spark, tables_dir):
 
 
 def foreign_key_orphans(spark, tables_dir):
-    return W.foreign_key_orphans(_wh(spark, tables_dir))
+    """Orphan references; the fact's reference columns are written once and checked from there."""
+    from dialbook.session import run_folder
+    from dialbook.sources.sinks import table_materialize
+    wh = _wh(spark, tables_dir)
+    refs = table_materialize(wh.fact.select(*W.FACT_REFERENCES),
+                             f"{run_folder(spark, 'orphans')}/fact_references")
+    return W.foreign_key_orphans(refs, wh.current, wh.raw)
 
 
 def unbilled_calls(spark, tables_dir):

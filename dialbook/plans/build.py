@@ -38,9 +38,7 @@ def write_warehouse(spark: SparkSession, tables_dir: str, folder: str | None = N
     write_table(W.primary_key_violations(wh.raw), f"{folder}/primary_key_violations")
     written_fact = spark.read.parquet(f"{folder}/fact").select(*W.schemas.FACT.fieldNames())
     written_cust = spark.read.parquet(f"{folder}/customers")
-    reloaded = W.Warehouse(raw=wh.raw, merged=wh.merged, current=wh.current,
-                           priced=wh.priced, as_of=as_of)
-    write_table(W.foreign_key_orphans(reloaded), f"{folder}/foreign_key_orphans")
+    write_table(W.foreign_key_orphans(written_fact, wh.current, wh.raw), f"{folder}/foreign_key_orphans")
     write_table(W.merge_reconciliation(wh.raw, wh.merged), f"{folder}/merge_counts")
     return WrittenWarehouse(
         folder=folder, fact=written_fact, customers=written_cust,

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, NaiveBayes, RandomForestClassifier,
@@ -90,7 +91,13 @@ def _stable(train: DataFrame) -> DataFrame:
 
 
 def fit(algorithm: str, train: DataFrame, **params) -> PipelineModel:
-    return build_pipeline(algorithm, **params).fit(_stable(train))
+    """Fit the pipeline; the placed training rows are kept (memory, spilling to disk)
+    for the several passes the preparation stages and the classifier make."""
+    rows = _stable(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return build_pipeline(algorithm, **params).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def train_decision_tree(train: DataFrame, **params) -> PipelineModel:

@@ -310,17 +310,25 @@ def primary_key_violations(raw: RawTables) -> DataFrame:
     return out
 
 
-def foreign_key_orphans(wh: Warehouse) -> DataFrame:
-    """Fact and customer references without a parent row."""
-    fact, raw = wh.fact, wh.raw
+# Fact columns that reference a parent table.
+FACT_REFERENCES = ["call_time", "phone_number", "plan_id", "call_type"]
+
+
+def foreign_key_orphans(fact: DataFrame, current: DataFrame, raw: RawTables) -> DataFrame:
+    """Fact and customer references without a parent row.
+
+    ``fact`` needs only :data:`FACT_REFERENCES`.  Five checks read it, so
+    pass a written table: each check then scans a few columns instead of
+    rebuilding the fact table from the raw exports.
+    """
     checks = [
         check_foreign_key(fact, ["call_time"], date_dim(fact), ["date_long"], "fact_date"),
-        check_foreign_key(fact, ["phone_number"], wh.current, ["phone_number"], "fact_customer"),
+        check_foreign_key(fact, ["phone_number"], current, ["phone_number"], "fact_customer"),
         check_foreign_key(fact, ["plan_id"], checked_broadcast(raw.contract_plans), ["id"], "fact_plan"),
         check_foreign_key(fact, ["call_type"], checked_broadcast(raw.rate_types), ["id"], "fact_rate_type"),
         check_foreign_key(fact, ["plan_id", "call_type"], checked_broadcast(raw.call_rates),
                           ["plan_id", "call_type_id"], "fact_call_rate"),
-        check_foreign_key(wh.current, ["nrs"], checked_broadcast(raw.nrs_descriptor), ["nrs"],
+        check_foreign_key(current, ["nrs"], checked_broadcast(raw.nrs_descriptor), ["nrs"],
                           "customer_grade"),
     ]
     out = checks[0]

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: zone-free wall-clock times, AQE with skew
-# splitting, and no web UI.
+# splitting, and no web UI or console progress bars.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -37,17 +37,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Paths whose stored schema already passed the check for a declared schema.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def load_raw(spark: SparkSession, tables_dir: str, name: str,
              schema: StructType | None = None) -> DataFrame:
     """Load one raw Parquet table with its declared schema.
 
-    Only the footers are read to check the types; the scan itself stays lazy
-    so column pruning and filter pushdown still reach the files.
+    Only the footers are read to check the types, once per path and declared
+    schema in a process; the scan itself stays lazy so column pruning and
+    filter pushdown still reach the files.
     """
     declared = schema if schema is not None else schemas.RAW[name]
     path = table_path(tables_dir, name)
-    stored = spark.read.parquet(path).schema
-    _check_against(stored, declared, path)
+    key = (path, declared.json())
+    if key not in _CHECKED:
+        _check_against(spark.read.parquet(path).schema, declared, path)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -22,7 +22,6 @@ def spark():
         if not probe.conf.get("spark.checkpoint.dir", None):
             folder = tempfile.mkdtemp(prefix="dialbook-ckpt-", dir="/tmp")
             probe.sparkContext.setCheckpointDir(folder)
-            probe.conf.set("spark.checkpoint.dir", folder)
         session = probe
     else:
         session = build_session("local[8]", shuffle_partitions=8, extra=extra)

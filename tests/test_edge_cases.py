@@ -166,6 +166,44 @@ def test_salted_join_equals_plain_join(spark):
     assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
 
 
+
+def test_salted_join_with_distinct_equals_distinct_then_join(spark):
+    base = spark.range(6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .when(F.col("id") % 7 == 0, F.lit(None).cast("string"))
+        .otherwise((F.col("id") % 40).cast("string")).alias("k"),
+        (F.col("id") % 2000).alias("id"))
+    big = base.unionByName(base.where(F.col("id") % 5 == 0))   # copies of some rows
+    dim = spark.range(40).select(F.col("id").cast("string").alias("k"), (F.col("id") * 2).alias("v")) \
+        .unionByName(spark.createDataFrame([("hot", 7)], "k string, v long"))
+    hot = hot_keys(big, "k", 0.1)
+    salted = salted_join(big, dim, "k", hot, salt_by=["id"], how="left", distinct=True)
+    plain = big.distinct().join(dim, "k", "left")
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
+
+
+def test_fact_records_cross_the_network_once(spark, sf0001):
+    # plan as for large tables: no size-based broadcast of the contracts
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = W.build(W.RawTables.load(spark, sf0001)).fact
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # records and contracts each meet on (phone_number, salt); no exchange on the record columns
+    assert sum("_salt" in line for line in exchanges) == 2
+    assert not any("connection_id" in line for line in exchanges)
+
+
+def test_stored_type_differing_from_declared_is_refused(spark, tmp_path):
+    from dialbook.sources.tables import SchemaMismatch, load_raw
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, 2)], "id long, name long").write.parquet(f"{folder}/rate_types.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_raw(spark, folder, "rate_types")
+
 def _fact(spark, rows):
     return spark.createDataFrame(rows, schemas.FACT)
 
