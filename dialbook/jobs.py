@@ -189,6 +189,16 @@ def revenue_by_grade(spark, tables_dir):
     return R.revenue_by_grade(wh.fact, wh.customers, wh.raw.nrs_descriptor)
 
 
+
+def revenue_by_time_of_day(spark, tables_dir):
+    wh = _wh(spark, tables_dir)
+    return R.revenue_by_time_of_day(wh.fact, wh.raw.types)
+
+
+def roaming_share_by_county(spark, tables_dir):
+    wh = _wh(spark, tables_dir)
+    return R.roaming_share_by_county(wh.fact, wh.customers)
+
 # ---------------------------------------------------------------- customer reports
 
 def age_distribution(spark, tables_dir):

@@ -250,6 +250,22 @@ REVENUE_BY_GRADE = with_warehouse(f"""
 SELECT c.nrs, n.nrs_label, count(DISTINCT f.phone_number) AS customers, count(*) AS calls, {REVENUE}
 FROM fact f JOIN cust c ON c.phone_number = f.phone_number JOIN nrs_descriptor n ON n.nrs = c.nrs GROUP BY 1, 2""")
 
+REVENUE_BY_TIME_OF_DAY = with_warehouse(f"""
+SELECT {TIME_OF_DAY} AS time_of_day, f.call_type, t.name AS rate_name, count(*) AS calls, {REVENUE}
+FROM fact f LEFT JOIN rate_types t ON t.id = f.call_type GROUP BY 1, 2, 3""")
+
+_FOREIGN_CENTS = "CAST((roaming_revenue + international_revenue) * 100 AS BIGINT) * 10000"
+ROAMING_SHARE_BY_COUNTY = with_warehouse(f"""
+SELECT county, customers, revenue, roaming_revenue, international_revenue,
+  CASE WHEN revenue > 0 THEN {_round_div(_FOREIGN_CENTS, 'CAST(revenue * 100 AS BIGINT)')} / 10000.0 END
+    AS foreign_share
+FROM (
+  SELECT c.county, count(DISTINCT f.phone_number) AS customers, {REVENUE},
+    CAST(coalesce(sum(CASE WHEN f.call_type = 4 THEN f.total_cost END), 0) AS DECIMAL(28,2)) AS roaming_revenue,
+    CAST(coalesce(sum(CASE WHEN f.call_type = 3 THEN f.total_cost END), 0) AS DECIMAL(28,2))
+      AS international_revenue
+  FROM fact f JOIN cust c ON c.phone_number = f.phone_number GROUP BY 1)""")
+
 AGE_DISTRIBUTION = with_warehouse("SELECT age, count(*) AS frequency FROM cust GROUP BY 1")
 AVG_AGE = with_warehouse(
     f"SELECT {_mean('sum(CAST(age AS BIGINT) * 100)', 'count(age)', 'DECIMAL(10,2)')} AS avg_age FROM cust")

@@ -45,6 +45,8 @@ def billing_report_frames(fact: DataFrame, cust: DataFrame, raw: W.RawTables) ->
         "plan_revenue_by_month": R.plan_revenue_by_month(fact, plans),
         "revenue_by_county": R.revenue_by_county(fact, cust),
         "revenue_by_grade": R.revenue_by_grade(fact, cust, grades),
+        "revenue_by_time_of_day": R.revenue_by_time_of_day(fact, types),
+        "roaming_share_by_county": R.roaming_share_by_county(fact, cust),
         # customers
         "age_distribution": R.age_distribution(cust),
         "avg_age": R.avg_age(cust),

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from dialbook.functions.calendar import (
     day_name, first_of_month, month_name, period_months, time_of_day,
 )
-from dialbook.functions.money import cents, exact_mean
+from dialbook.functions.money import cents, div_round_half_away, exact_mean
 from dialbook.operators.joins import checked_broadcast
 from dialbook.operators.ranking import rank_desc
 
 JANUARY = 1
+INTERNATIONAL, ROAMING = 3, 4   # call type ids
 
 
 def _revenue() -> Column:
@@ -198,6 +199,50 @@ def revenue_by_grade(fact: DataFrame, cust: DataFrame, grades: DataFrame) -> Dat
             .orderBy(F.col("revenue").desc_nulls_first(), "nrs"))
 
 
+
+def revenue_by_time_of_day(fact: DataFrame, types: DataFrame) -> DataFrame:
+    """Connections and revenue per part of the day and call type, highest revenue first.
+
+    The data behind pricing off-peak bundles.  Aggregated first; the call
+    type names (``types`` has rate_type_id, rate_name) are joined to the few
+    result rows, NULL for a type without a name.
+    """
+    per_group = (fact.groupBy(time_of_day("call_time").alias("time_of_day"), "call_type")
+                 .agg(_calls("calls"), _revenue()))
+    named = per_group.join(checked_broadcast(types), F.col("call_type") == F.col("rate_type_id"), "left")
+    return (named.select("time_of_day", "call_type", "rate_name", "calls",
+                         F.col("revenue").cast("decimal(28,2)").alias("revenue"))
+            .orderBy(F.col("revenue").desc_nulls_first(), F.col("time_of_day").asc_nulls_last(),
+                     F.col("call_type").asc_nulls_last()))
+
+
+def roaming_share_by_county(fact: DataFrame, cust: DataFrame) -> DataFrame:
+    """Per county: revenue, its roaming and international parts, and their share.
+
+    foreign_share = (roaming + international revenue) / revenue, half away
+    from zero to 4 places, computed from exact cents; NULL unless revenue is
+    positive.  Numbers without a customer row are left out, as in
+    :func:`revenue_by_county`.  The fact is reduced to one row per number
+    before the customer join.
+    """
+    ct, cost = F.col("call_type"), F.col("total_cost")
+    per_number = fact.groupBy("phone_number").agg(
+        _revenue(),
+        F.sum(F.when(ct == ROAMING, cost)).alias("roaming_revenue"),
+        F.sum(F.when(ct == INTERNATIONAL, cost)).alias("international_revenue"))
+    joined = per_number.join(cust.select("phone_number", "county"), "phone_number", "inner")
+    zero = F.lit(0).cast("decimal(28,2)")
+    per_county = joined.groupBy("county").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.coalesce(F.sum("roaming_revenue"), zero).cast("decimal(28,2)").alias("roaming_revenue"),
+        F.coalesce(F.sum("international_revenue"), zero).cast("decimal(28,2)").alias("international_revenue"))
+    foreign = cents(F.col("roaming_revenue") + F.col("international_revenue"))
+    total = cents(F.col("revenue"))
+    share = F.when(total > 0, div_round_half_away(foreign * 10000, total) / 10000.0)
+    return (per_county.withColumn("foreign_share", share)
+            .orderBy(F.col("foreign_share").desc_nulls_last(), F.col("county").asc_nulls_last()))
+
 # ---------------------------------------------------------------- customers
 
 def age_distribution(cust: DataFrame) -> DataFrame:

@@ -44,6 +44,8 @@ CASES = {
     "plan_revenue_by_month": S.PLAN_REVENUE_BY_MONTH,
     "revenue_by_county": S.REVENUE_BY_COUNTY,
     "revenue_by_grade": S.REVENUE_BY_GRADE,
+    "revenue_by_time_of_day": S.REVENUE_BY_TIME_OF_DAY,
+    "roaming_share_by_county": S.ROAMING_SHARE_BY_COUNTY,
     "age_distribution": S.AGE_DISTRIBUTION,
     "avg_age": S.AVG_AGE,
     "grade_distribution": S.GRADE_DISTRIBUTION,
