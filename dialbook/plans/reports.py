@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from dialbook.functions.calendar import (
     day_name, first_of_month, month_name, period_months, time_of_day,
 )
-from dialbook.functions.money import cents, div_round_half_away, exact_mean
+from dialbook.functions.money import cents, div_round_half_away, exact_mean, price_call
 from dialbook.operators.joins import checked_broadcast
 from dialbook.operators.ranking import rank_desc
 
@@ -243,6 +243,38 @@ def roaming_share_by_county(fact: DataFrame, cust: DataFrame) -> DataFrame:
     return (per_county.withColumn("foreign_share", share)
             .orderBy(F.col("foreign_share").desc_nulls_last(), F.col("county").asc_nulls_last()))
 
+
+def tariff_what_if(fact: DataFrame, alternative_rates: DataFrame, plans: DataFrame) -> DataFrame:
+    """Revenue per plan as billed and as it would be under ``alternative_rates``.
+
+    ``alternative_rates`` is a rate card like call_rates (plan_id,
+    call_type_id, cost_per_minute; one row per pair).  Every fact row with a
+    plan is re-priced exactly as the warehouse prices it (by the second,
+    half away from zero to cents); a pair missing from the card gives no
+    cost, as in the fact table.  The card is a lookup, broadcast after a
+    size check, so the re-pricing runs in the scan and only per-plan partial
+    sums are shuffled.  ``plans`` has contract_id, contract_name.
+    """
+    card = alternative_rates.select(F.col("plan_id").alias("_alt_plan"),
+                                    F.col("call_type_id").alias("_alt_type"),
+                                    F.col("cost_per_minute").alias("_alt_rate"))
+    billed = fact.where(F.col("plan_id").isNotNull())
+    repriced = billed.join(
+        checked_broadcast(card),
+        (F.col("plan_id") == F.col("_alt_plan")) & (F.col("call_type") == F.col("_alt_type")), "left")
+    per_plan = repriced.groupBy("plan_id").agg(
+        _calls("calls"), _revenue(),
+        F.sum(price_call("duration", "_alt_rate")).alias("alternative_revenue"))
+    named = per_plan.join(checked_broadcast(plans), F.col("plan_id") == F.col("contract_id"), "left")
+    money = "decimal(28,2)"
+    return (named.select(
+        "plan_id", F.col("contract_name").alias("plan_name"), "calls",
+        F.col("revenue").cast(money).alias("revenue"),
+        F.col("alternative_revenue").cast(money).alias("alternative_revenue"),
+        (F.coalesce(F.col("alternative_revenue"), F.lit(0))
+         - F.coalesce(F.col("revenue"), F.lit(0))).cast(money).alias("change"))
+        .orderBy("plan_id"))
+
 # ---------------------------------------------------------------- customers
 
 def age_distribution(cust: DataFrame) -> DataFrame:

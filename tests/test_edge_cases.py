@@ -274,3 +274,24 @@ def test_churn_rate_months_and_counts(spark, first, last, months):
     rows = {r.month.month: (r.active, r.cancelling) for r in R.monthly_churn_rate(cust, first, last).collect()}
     assert len(rows) == months
     assert rows == {1: (2, 1), 2: (1, 0), 3: (2, 0), 4: (2, 0)}
+
+
+def test_tariff_what_if_reprices_every_row_exactly(spark):
+    t = T(2021, 1, 5, 10)
+    fact = _fact(spark, [
+        ("1", "a", t, 45, 4, 1, Decimal("0.30"), Decimal("0.23")),    # 45 s at 0.30 is 0.225 -> 0.23
+        ("2", "a", t, 90, 1, 1, Decimal("0.10"), Decimal("0.15")),
+        ("3", "b", t, None, 4, 1, Decimal("0.30"), None),            # no duration, no cost
+        ("4", "c", t, 60, 2, 2, Decimal("0.05"), Decimal("0.05")),    # pair missing from the new card
+        ("5", "d", t, 60, 1, None, None, None),                      # no plan: not in the report
+    ])
+    card = spark.createDataFrame([(1, 4, Decimal("0.50")), (1, 1, Decimal("0.10"))],
+                                 "plan_id int, call_type_id int, cost_per_minute decimal(9,2)")
+    plans = spark.createDataFrame([(1, "basic"), (2, "plus")], "contract_id int, contract_name string")
+    got = {r["plan_id"]: r for r in R.tariff_what_if(fact, card, plans).collect()}
+    assert set(got) == {1, 2}
+    # 45 s at 0.50 is 0.375 -> 0.38; 90 s at 0.10 is 0.15
+    assert (got[1]["calls"], got[1]["revenue"], got[1]["alternative_revenue"], got[1]["change"]) == \
+        (3, Decimal("0.38"), Decimal("0.53"), Decimal("0.15"))
+    assert (got[2]["plan_name"], got[2]["revenue"], got[2]["alternative_revenue"], got[2]["change"]) == \
+        ("plus", Decimal("0.05"), None, Decimal("-0.05"))
