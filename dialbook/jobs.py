@@ -394,3 +394,11 @@ def confusion_matrix(spark, tables_dir):
 def churn_model_comparison(spark, tables_dir):
     from dialbook.plans.churn import compare_models, prepare
     return compare_models(prepare(spark, tables_dir))[1]
+
+
+def customer_churn_scores(spark, tables_dir):
+    """Latest-month churn probability of every active customer from the best of the six models."""
+    from dialbook.plans.churn import best_model, compare_models, latest_month_scores, prepare
+    samples = prepare(spark, tables_dir)
+    _, comparison = compare_models(samples)
+    return latest_month_scores(samples, best_model(samples, comparison))

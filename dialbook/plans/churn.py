@@ -93,3 +93,30 @@ def compare_models(s: Samples) -> tuple[DataFrame, DataFrame]:
         "algorithm", "training_set", "accuracy", "true_positive", "false_positive",
         "true_negative", "false_negative")
     return confusion, comparison
+
+
+def best_model(s: Samples, comparison: DataFrame) -> M.TrainedModel:
+    """The fitted model with the highest hold-out accuracy (ties: algorithm, then training set).
+
+    ``comparison`` has one row per model, so only those six rows reach the
+    driver.
+    """
+    best = comparison.orderBy(F.col("accuracy").desc_nulls_last(), "algorithm", "training_set").first()
+    return s.models[(best["algorithm"], best["training_set"])]
+
+
+def latest_month_scores(s: Samples, trained: M.TrainedModel) -> DataFrame:
+    """Churn probability of every customer active in the latest case month.
+
+    The latest month is a scalar subquery over the written cases; every case
+    of that month is scored (one per calling number), most likely leavers
+    first.
+    """
+    latest = s.cases.agg(F.max("month_num")).scalar()
+    cases = s.cases.where(F.col("month_num") == latest)
+    scored = M.score(trained.model, cases, keep=("phone_number", "month_num"))
+    return (scored.select("phone_number", "month_num",
+                          F.lit(trained.algorithm).alias("algorithm"),
+                          F.lit(trained.training_set).alias("training_set"),
+                          "churn_probability", "prediction")
+            .orderBy(F.col("churn_probability").desc_nulls_last(), "phone_number"))

@@ -112,12 +112,13 @@ def train_random_forest(train: DataFrame, **params) -> PipelineModel:
     return fit("random_forest", train, **params)
 
 
-def score(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """case_id, prediction, probability (of the predicted class), churn_probability."""
+def score(model: PipelineModel, cases: DataFrame, keep=()) -> DataFrame:
+    """case_id, the ``keep`` columns of ``cases``, prediction, probability (of the
+    predicted class), churn_probability."""
     scored = model.transform(cases)
     p = vector_to_array("probability")[1]
     return scored.select(
-        "case_id",
+        "case_id", *keep,
         F.when(p > 0.5, 1).otherwise(0).cast("int").alias("prediction"),
         F.greatest(p, 1 - p).alias("probability"),
         p.alias("churn_probability"))

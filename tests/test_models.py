@@ -66,3 +66,19 @@ def test_same_rows_same_model(spark):
     a = M.score(M.fit("random_forest", train), train)
     b = M.score(M.fit("random_forest", train.repartition(3)), train)
     assert a.exceptAll(b).count() == 0
+
+
+def test_latest_month_scores_use_the_best_model(spark, sf0001):
+    from dialbook.plans import churn as C
+    samples = C.prepare(spark, sf0001)
+    _, comparison = C.compare_models(samples)
+    rows = comparison.collect()
+    best = C.best_model(samples, comparison)
+    assert max(r["accuracy"] for r in rows) == next(
+        r["accuracy"] for r in rows if (r["algorithm"], r["training_set"]) == (best.algorithm, best.training_set))
+    scores = C.latest_month_scores(samples, best)
+    latest = samples.cases.agg(F.max("month_num")).first()[0]
+    expected = samples.cases.where(F.col("month_num") == latest).select("phone_number").distinct().count()
+    got = scores.collect()
+    assert len(got) == expected == len({r["phone_number"] for r in got})
+    assert all(r["month_num"] == latest and 0.0 <= r["churn_probability"] <= 1.0 for r in got)
