@@ -7,8 +7,10 @@ recomputing the warehouse, and a lost executor only re-reads files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dialbook.plans import features as FE
@@ -71,19 +73,28 @@ def score_test(s: Samples, trained: M.TrainedModel) -> DataFrame:
     return M.score(trained.model, s.test)
 
 
-def compare_models(s: Samples) -> tuple[DataFrame, DataFrame]:
-    """Fit all six models; return (confusion matrices, comparison)."""
+def compare_models(s: Samples, parallel_fits: int = 6) -> tuple[DataFrame, DataFrame]:
+    """Fit all six models; return (confusion matrices, comparison).
+
+    The six fits are independent Spark jobs over the written samples, so up
+    to ``parallel_fits`` of them are submitted at once from driver threads
+    and the cluster's slots are shared among them; each fit is seeded and
+    reads a fixed row placement, so running them together changes no model.
+    """
     spark = s.cases.sparkSession
-    matrices = []
-    for algorithm in M.ALGORITHMS:
-        for training_set in TRAINING_SETS:
-            trained = train_and_save(s, algorithm, training_set)
-            scored = score_test(s, trained)
-            path = f"{s.folder}/scores/{algorithm}_{training_set}"
-            write_table(scored, path)
-            cells = M.confusion_cells(spark.read.parquet(path), s.targets)
-            matrices.append(cells.select(F.lit(algorithm).alias("algorithm"),
-                                         F.lit(training_set).alias("training_set"), "*"))
+
+    def fit_and_score(algorithm: str, training_set: str) -> DataFrame:
+        trained = train_and_save(s, algorithm, training_set)
+        path = f"{s.folder}/scores/{algorithm}_{training_set}"
+        write_table(score_test(s, trained), path)
+        cells = M.confusion_cells(spark.read.parquet(path), s.targets)
+        return cells.select(F.lit(algorithm).alias("algorithm"),
+                            F.lit(training_set).alias("training_set"), "*")
+
+    runs = [(a, t) for a in M.ALGORITHMS for t in TRAINING_SETS]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(fit_and_score), a, t) for a, t in runs]
+        matrices = [f.result() for f in futures]
     union = matrices[0]
     for m in matrices[1:]:
         union = union.unionByName(m)

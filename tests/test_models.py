@@ -82,3 +82,10 @@ def test_latest_month_scores_use_the_best_model(spark, sf0001):
     got = scores.collect()
     assert len(got) == expected == len({r["phone_number"] for r in got})
     assert all(r["month_num"] == latest and 0.0 <= r["churn_probability"] <= 1.0 for r in got)
+
+
+def test_concurrent_fits_equal_one_at_a_time(spark, sf0001):
+    from dialbook.plans import churn as C
+    one = C.compare_models(C.prepare(spark, sf0001), parallel_fits=1)[1].collect()
+    six = C.compare_models(C.prepare(spark, sf0001), parallel_fits=6)[1].collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, six))
