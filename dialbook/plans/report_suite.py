@@ -11,8 +11,10 @@ each report, its row count and where it was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dialbook.plans import reports as R
@@ -77,22 +79,30 @@ def billing_report_frames(fact: DataFrame, cust: DataFrame, raw: W.RawTables) ->
     }
 
 
-def write_billing_reports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def write_billing_reports(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                          parallel_reports: int = 8) -> DataFrame:
     """Write the warehouse and every report below ``folder``; return the run's index.
 
     ``folder`` defaults to a fresh folder below the checkpoint root.  The
-    index has one row per report: ``report``, ``rows`` (counted from the
-    written table) and ``path``.
+    reports are independent jobs over the written warehouse, so up to
+    ``parallel_reports`` of them are submitted at once from driver threads
+    and share the cluster.  The index has one row per report: ``report``,
+    ``rows`` (counted from the written table) and ``path``.
     """
     folder = (folder or run_folder(spark, "billing_reports")).rstrip("/")
     written = write_warehouse(spark, tables_dir, folder=f"{folder}/warehouse")
     raw = W.RawTables.load(spark, tables_dir)
     frames = billing_report_frames(written.fact, written.customers, raw)
-    index = []
-    for name, df in frames.items():
+
+    def write_one(name: str, df: DataFrame) -> DataFrame:
         path = f"{folder}/reports/{name}"
         write_table(df, path)
-        index.append(spark.read.parquet(path)
-                     .agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                     .select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path")))
+        return (spark.read.parquet(path)
+                .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+                .select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path")))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(write_one), name, df)
+                   for name, df in frames.items()]
+        index = [f.result() for f in futures]
     return reduce(DataFrame.unionByName, index)
