@@ -72,8 +72,11 @@ def salted_join(big: DataFrame, dim: DataFrame, key: str, hot: DataFrame,
     """
     marks = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
     hashed = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in salt_by])
+    # NULL keys match nothing, so they are spread like hot keys: a column
+    # with many NULLs must not land in one task either
+    spread = F.coalesce(F.col("_hot"), F.lit(False)) | F.col(key).isNull()
     big_salted = (big.join(marks, key, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(hashed, F.lit(salts)))
+                  .withColumn("_salt", F.when(spread, F.pmod(hashed, F.lit(salts)))
                               .otherwise(F.lit(0)).cast("int"))
                   .drop("_hot"))
     dim_salted = (dim.join(marks, key, "left")

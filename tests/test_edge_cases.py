@@ -295,3 +295,14 @@ def test_tariff_what_if_reprices_every_row_exactly(spark):
         (3, Decimal("0.38"), Decimal("0.53"), Decimal("0.15"))
     assert (got[2]["plan_name"], got[2]["revenue"], got[2]["alternative_revenue"], got[2]["change"]) == \
         ("plus", Decimal("0.05"), None, Decimal("-0.05"))
+
+
+def test_salted_join_spreads_null_keys(spark):
+    big = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(None).cast("string")).otherwise(F.lit("a")).alias("k"), "id")
+    dim = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    hot = spark.createDataFrame([], "k string")
+    out = salted_join(big, dim, "k", hot, salt_by=["id"], how="left")
+    assert out.count() == 4000
+    assert out.where(F.col("k").isNull() & F.col("v").isNotNull()).count() == 0   # NULL never matches
+    assert out.where(F.col("k") == "a").select("v").distinct().collect()[0]["v"] == 1
