@@ -45,12 +45,13 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows of ``df`` (NULL keys ignored).
 
-    One partial aggregation per key plus a scalar count; the result has at
-    most ``floor(1 / min_share)`` rows.
+    One partial aggregation per key, whose shuffle also feeds the total; the
+    result has at most ``floor(1 / min_share)`` rows.
     """
     keyed = df.select(key).where(F.col(key).isNotNull())
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = keyed.agg(F.count(F.lit(1))).scalar()
+    # the total is summed from the per-key counts, so both read one shuffle
+    total = counts.agg(F.sum("_rows")).scalar()
     return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(key)
 
 
