@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dialbook.plans import features as FE
@@ -59,9 +59,13 @@ def prepare(spark: SparkSession, tables_dir: str, seed: str = "0",
                    targets=spark.read.parquet(f"{folder}/test_labels"))
 
 
-def train_and_save(s: Samples, algorithm: str, training_set: str) -> M.TrainedModel:
-    rows = s.train if training_set == "full" else s.balanced
-    model = M.fit(algorithm, rows)
+def train_and_save(s: Samples, algorithm: str, training_set: str,
+                   placed: DataFrame | None = None) -> M.TrainedModel:
+    """Fit, save and reload one model; ``placed`` is the training set already placed and kept."""
+    if placed is not None:
+        model = M.fit(algorithm, placed, placed=True)
+    else:
+        model = M.fit(algorithm, s.train if training_set == "full" else s.balanced)
     path = f"{s.folder}/models/{algorithm}_{training_set}"
     M.save(model, path)
     trained = M.TrainedModel(algorithm, training_set, path, M.load(path))
@@ -82,9 +86,12 @@ def compare_models(s: Samples, parallel_fits: int = 6) -> tuple[DataFrame, DataF
     reads a fixed row placement, so running them together changes no model.
     """
     spark = s.cases.sparkSession
+    # each training set is placed and kept once and shared by its three fits
+    placed = {"full": M.place(s.train).persist(StorageLevel.MEMORY_AND_DISK),
+              "balanced": M.place(s.balanced).persist(StorageLevel.MEMORY_AND_DISK)}
 
     def fit_and_score(algorithm: str, training_set: str) -> DataFrame:
-        trained = train_and_save(s, algorithm, training_set)
+        trained = train_and_save(s, algorithm, training_set, placed=placed[training_set])
         path = f"{s.folder}/scores/{algorithm}_{training_set}"
         write_table(score_test(s, trained), path)
         cells = M.confusion_cells(spark.read.parquet(path), s.targets)
@@ -92,9 +99,13 @@ def compare_models(s: Samples, parallel_fits: int = 6) -> tuple[DataFrame, DataF
                             F.lit(training_set).alias("training_set"), "*")
 
     runs = [(a, t) for a in M.ALGORITHMS for t in TRAINING_SETS]
-    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(fit_and_score), a, t) for a, t in runs]
-        matrices = [f.result() for f in futures]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            futures = [pool.submit(inheritable_thread_target(spark)(fit_and_score), a, t) for a, t in runs]
+            matrices = [f.result() for f in futures]
+    finally:
+        for rows in placed.values():
+            rows.unpersist()
     union = matrices[0]
     for m in matrices[1:]:
         union = union.unionByName(m)

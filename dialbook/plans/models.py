@@ -85,15 +85,22 @@ def build_pipeline(algorithm: str, **params) -> Pipeline:
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
 
-def _stable(train: DataFrame) -> DataFrame:
+def place(train: DataFrame) -> DataFrame:
     """Fix the row placement so a seeded fit does not depend on input order."""
     return train.repartition("case_id").sortWithinPartitions("case_id")
 
 
-def fit(algorithm: str, train: DataFrame, **params) -> PipelineModel:
-    """Fit the pipeline; the placed training rows are kept (memory, spilling to disk)
-    for the several passes the preparation stages and the classifier make."""
-    rows = _stable(train).persist(StorageLevel.MEMORY_AND_DISK)
+def fit(algorithm: str, train: DataFrame, placed: bool = False, **params) -> PipelineModel:
+    """Fit the pipeline on ``train``.
+
+    The placed training rows are kept (memory, spilling to disk) for the
+    several passes the preparation stages and the classifier make.  With
+    ``placed`` the caller has already placed and kept them (see
+    :func:`place`), as when several models are fitted on one training set.
+    """
+    if placed:
+        return build_pipeline(algorithm, **params).fit(train)
+    rows = place(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_pipeline(algorithm, **params).fit(rows)
     finally:
