@@ -1,8 +1,9 @@
 """The churn modelling workflow: cases, samples, six models, evaluation.
 
-``prepare`` writes the case table and the samples below a run folder and
-scans them back, so the six fits reuse one materialised copy instead of
-recomputing the warehouse, and a lost executor only re-reads files.
+``prepare`` writes the case table once, partitioned by sample (test or
+train), below a run folder and scans it back, so the six fits reuse one
+materialised copy instead of recomputing the warehouse, and a lost executor
+only re-reads files.
 """
 
 from __future__ import annotations
@@ -44,19 +45,16 @@ def prepare(spark: SparkSession, tables_dir: str, seed: str = "0",
             folder: str | None = None) -> Samples:
     """Build and keep the case table, split it and undersample the training rows."""
     folder = folder or run_folder(spark, "churn")
-    write_table(build_cases(spark, tables_dir), f"{folder}/cases")
-    cases = spark.read.parquet(f"{folder}/cases")
-    assigned = FE.assign_samples(cases, seed, max_bucket)
+    # the cases are written once, already split: partitioned by sample
+    assigned = FE.assign_samples(build_cases(spark, tables_dir), seed, max_bucket)
     write_table(assigned, f"{folder}/samples", partition_by="sample")
     samples = spark.read.parquet(f"{folder}/samples")
     test = samples.where(F.col("sample") == "test").drop("sample")
     train = samples.where(F.col("sample") == "train").drop("sample")
-    write_table(FE.target_view(test), f"{folder}/test_labels")
     balanced = FE.undersample(train, keep_above)
-    return Samples(folder=folder, cases=cases, assigned=samples.select(
-                       "case_id", "churned", "bucket", "sample"),
-                   test=test, train=train, balanced=balanced,
-                   targets=spark.read.parquet(f"{folder}/test_labels"))
+    return Samples(folder=folder, cases=samples.drop("bucket", "sample"),
+                   assigned=samples.select("case_id", "churned", "bucket", "sample"),
+                   test=test, train=train, balanced=balanced, targets=FE.target_view(test))
 
 
 def train_and_save(s: Samples, algorithm: str, training_set: str,
