@@ -398,7 +398,10 @@ def churn_model_comparison(spark, tables_dir):
 
 def customer_churn_scores(spark, tables_dir):
     """Latest-month churn probability of every active customer from the best of the six models."""
-    from dialbook.plans.churn import best_model, compare_models, latest_month_scores, prepare
+    from dialbook.plans.churn import (
+        best_model, compare_models, latest_month_scores, newest_call_month, prepare,
+    )
     samples = prepare(spark, tables_dir)
     _, comparison = compare_models(samples)
-    return latest_month_scores(samples, best_model(samples, comparison))
+    month = newest_call_month(_raw(spark, tables_dir))
+    return latest_month_scores(samples, best_model(samples, comparison), month)

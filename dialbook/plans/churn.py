@@ -125,15 +125,27 @@ def best_model(s: Samples, comparison: DataFrame) -> M.TrainedModel:
     return s.models[(best["algorithm"], best["training_set"])]
 
 
-def latest_month_scores(s: Samples, trained: M.TrainedModel) -> DataFrame:
-    """Churn probability of every customer active in the latest case month.
+def newest_call_month(raw: W.RawTables):
+    """Calendar month number of the newest call time in the raw records (a scalar subquery).
 
-    The latest month is a scalar subquery over the written cases; every case
-    of that month is scored (one per calling number), most likely leavers
-    first.
+    Case months pool years, so the largest month number is not the latest
+    month: a few December calls of the previous year would win over April.
+    The newest call decides instead; only the call_time columns are scanned.
     """
-    latest = s.cases.agg(F.max("month_num")).scalar()
-    cases = s.cases.where(F.col("month_num") == latest)
+    times = (raw.calls.select("call_time")
+             .unionByName(raw.voicemails.select("call_time"))
+             .unionByName(raw.customer_service.select("call_time")))
+    return times.agg(F.month(F.max("call_time"))).scalar()
+
+
+def latest_month_scores(s: Samples, trained: M.TrainedModel, month) -> DataFrame:
+    """Churn probability of every customer active in case month ``month``.
+
+    Every case of that month is scored (one per calling number), most likely
+    leavers first.  ``month`` is a month number or a scalar column such as
+    :func:`newest_call_month`.
+    """
+    cases = s.cases.where(F.col("month_num") == month)
     scored = M.score(trained.model, cases, keep=("phone_number", "month_num"))
     return (scored.select("phone_number", "month_num",
                           F.lit(trained.algorithm).alias("algorithm"),

@@ -70,14 +70,19 @@ def test_same_rows_same_model(spark):
 
 def test_latest_month_scores_use_the_best_model(spark, sf0001):
     from dialbook.plans import churn as C
+    from dialbook.plans import warehouse as W
     samples = C.prepare(spark, sf0001)
     _, comparison = C.compare_models(samples)
     rows = comparison.collect()
     best = C.best_model(samples, comparison)
     assert max(r["accuracy"] for r in rows) == next(
         r["accuracy"] for r in rows if (r["algorithm"], r["training_set"]) == (best.algorithm, best.training_set))
-    scores = C.latest_month_scores(samples, best)
-    latest = samples.cases.agg(F.max("month_num")).first()[0]
+    raw = W.RawTables.load(spark, sf0001)
+    scores = C.latest_month_scores(samples, best, C.newest_call_month(raw))
+    newest = max(raw.calls.agg(F.max("call_time")).first()[0],
+                 raw.voicemails.agg(F.max("call_time")).first()[0],
+                 raw.customer_service.agg(F.max("call_time")).first()[0])
+    latest = newest.month
     expected = samples.cases.where(F.col("month_num") == latest).select("phone_number").distinct().count()
     got = scores.collect()
     assert len(got) == expected == len({r["phone_number"] for r in got})
