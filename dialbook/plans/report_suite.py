@@ -92,7 +92,10 @@ def write_billing_reports(spark: SparkSession, tables_dir: str, folder: str | No
     folder = (folder or run_folder(spark, "billing_reports")).rstrip("/")
     written = write_warehouse(spark, tables_dir, folder=f"{folder}/warehouse")
     raw = W.RawTables.load(spark, tables_dir)
-    frames = billing_report_frames(written.fact, written.customers, raw)
+    # the fact is scanned with its call_month partition column, so the
+    # single-month reports read only that month's partitions
+    fact = spark.read.parquet(f"{written.folder}/fact")
+    frames = billing_report_frames(fact, written.customers, raw)
 
     def write_one(name: str, df: DataFrame) -> DataFrame:
         path = f"{folder}/reports/{name}"

@@ -37,6 +37,19 @@ def _calls(alias: str = "total_calls") -> Column:
     return F.count(F.lit(1)).cast("long").alias(alias)
 
 
+
+def _in_month(fact: DataFrame, month: int) -> DataFrame:
+    """Fact rows whose call falls in calendar ``month`` (any year).
+
+    On a written fact table that still carries its ``call_month`` partition
+    column, the same condition on that column lets the scan skip the other
+    months' partitions.
+    """
+    rows = fact.where(F.month("call_time") == F.lit(month))
+    if "call_month" in fact.columns:
+        rows = rows.where(F.month("call_month") == F.lit(month))
+    return rows
+
 # ---------------------------------------------------------------- period and revenue
 
 def data_period(fact: DataFrame) -> DataFrame:
@@ -73,7 +86,7 @@ def customer_rank(fact: DataFrame) -> DataFrame:
 
 
 def customer_rank_in_month(fact: DataFrame, month: int = JANUARY) -> DataFrame:
-    return customer_rank(fact.where(F.month("call_time") == F.lit(month)))
+    return customer_rank(_in_month(fact, month))
 
 
 def avg_cost_by_customer(fact: DataFrame) -> DataFrame:
@@ -92,7 +105,7 @@ def monthly_bills(fact: DataFrame, by_cost: bool = False) -> DataFrame:
 
 def busiest_caller_in_month(fact: DataFrame, month: int = JANUARY) -> DataFrame:
     """One row: the number with most fact rows in ``month`` (ties to the smallest text)."""
-    counts = (fact.where(F.month("call_time") == F.lit(month))
+    counts = (_in_month(fact, month)
               .groupBy("phone_number").agg(F.count(F.lit(1)).alias("_rows")))
     return counts.orderBy(F.col("_rows").desc(), F.col("phone_number").asc_nulls_last()) \
         .limit(1).select("phone_number")
@@ -100,7 +113,7 @@ def busiest_caller_in_month(fact: DataFrame, month: int = JANUARY) -> DataFrame:
 
 def itemised_bill(fact: DataFrame, phone: str | None = None, month: int = JANUARY) -> DataFrame:
     """One bill: a line per call type, a subtotal and a grand total."""
-    in_month = fact.where(F.month("call_time") == F.lit(month))
+    in_month = _in_month(fact, month)
     if phone is None:
         rows = in_month.join(F.broadcast(busiest_caller_in_month(fact, month)), "phone_number", "left_semi")
     else:
@@ -337,7 +350,7 @@ def calls_by_customer(fact: DataFrame) -> DataFrame:
 
 
 def calls_by_customer_in_month(fact: DataFrame, month: int = JANUARY) -> DataFrame:
-    return calls_by_customer(fact.where(F.month("call_time") == F.lit(month)))
+    return calls_by_customer(_in_month(fact, month))
 
 
 def calls_by_time_of_day(fact: DataFrame) -> DataFrame:
