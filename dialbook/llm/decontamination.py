@@ -36,7 +36,7 @@ def edit_distance(item: str, text: str, limit: int) -> int | None:
         places[char] = places.get(char, 0) | 1 << at
     full, last = (1 << len(item)) - 1, 1 << (len(item) - 1)
     # bit i: the distance of item[:i + 1] is one more (up) or less (down) than that of item[:i]
-    up, down, distance, best = full, 0, len(item), limit + 1
+    up, down, distance, best = full, 0, len(item), len(item)
     for char in text:
         same = places.get(char, 0)
         level = (((same & up) + up) ^ up) | same

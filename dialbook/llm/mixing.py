@@ -71,7 +71,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
 
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, most)
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = (targets.withColumn("passes", passes.cast("int"))
                .withColumn("left_over", F.col("target") - F.col("passes") * F.col("source_size")))
 

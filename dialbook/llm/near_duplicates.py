@@ -33,8 +33,8 @@ MARGIN = 4 * (SIMILARITY * (1 - SIMILARITY) / (TREES * DEPTH)) ** 0.5
 BLOCK = 512
 REMEMBERED_WORDS = 500_000
 _draw = np.random.default_rng(20)
-FACTORS = _draw.integers(0, 2 ** 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SHIFTS = _draw.integers(0, 2 ** 63, TREES * DEPTH, dtype=np.uint64)
+FACTORS = _draw.integers(0, 2 ** 32, (TREES * DEPTH, 1), dtype=np.uint32) | np.uint32(1)
+SHIFTS = _draw.integers(0, 2 ** 32, (TREES * DEPTH, 1), dtype=np.uint32)
 
 
 def prefix_length(similarity: float = SIMILARITY, trees: int = TREES, depth: int = DEPTH,
@@ -73,11 +73,14 @@ def ngrams(words: np.ndarray, n: int = NGRAM) -> np.ndarray:
 
 def signature(grams: np.ndarray) -> bytes:
     """One byte of the smallest of many hash values, for each hash function."""
-    least = np.full(len(FACTORS), 2 ** 64 - 1, np.uint64)
-    for start in range(0, len(grams), 2048):
-        part = grams[None, start:start + 2048]
-        np.minimum(least, (part * FACTORS[:, None] + SHIFTS[:, None]).min(axis=1), out=least)
-    return (least >> np.uint64(20)).astype(np.uint8).tobytes()
+    least = np.full(len(FACTORS), 2 ** 32 - 1, np.uint32)
+    grams = (grams >> np.uint64(32)).astype(np.uint32)
+    # slices that stay in the processor's cache
+    for start in range(0, len(grams), 512):
+        hashed = FACTORS * grams[start:start + 512]
+        hashed += SHIFTS
+        np.minimum(least, hashed.min(axis=1), out=least)
+    return (least >> np.uint32(8)).astype(np.uint8).tobytes()
 
 
 def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,12 +3,13 @@
 An Aho-Corasick automaton finds every vocabulary piece that ends at each
 character; a Viterbi pass keeps only the best score and its number of pieces.
 White space is written as in SentencePiece: one mark before the text and one for
-each space.  No piece continues past the start of a new word, so words are
+each space.  Scores add up in double precision.  No piece continues past the start of a new word, so words are
 segmented one by one and the counts of repeated words are remembered.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -59,24 +60,25 @@ class TokenCounter:
         Of paths with equal scores the one whose last piece starts first wins, at
         every character, as in the tokenizer's own search.
         """
-        ending: list[list] = [[] for _ in word]
-        for end, piece in self.pieces.iter(word):
-            ending[end].append(piece)
-        best, count = [0.0], [0]
-        for end, char in enumerate(word):
-            # longest pieces come first and only a better score replaces them
-            top, tokens = None, 0
-            for length, score in sorted(ending[end], reverse=True):
-                total = best[end + 1 - length] + score
-                if top is None or total > top:
-                    top, tokens = total, count[end + 1 - length] + 1
-            if char not in self.known:
-                total = best[end] + self.unknown
-                if top is None or total > top:
-                    top, tokens = total, count[end] + len(char.encode("utf-8", "surrogatepass"))
-            best.append(top)
-            count.append(tokens)
-        return count[-1]
+        best, tokens = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
+        filled = 0
+        # pieces come by their end, the longest first, and only a better score replaces another
+        for end, (length, score) in self.pieces.iter(word):
+            if end > filled:
+                self.step_over_unknown(word, filled, end, best, tokens)
+            filled = end
+            total = best[end + 1 - length] + score
+            if total > best[end + 1]:
+                best[end + 1], tokens[end + 1] = total, tokens[end + 1 - length] + 1
+        self.step_over_unknown(word, filled, len(word), best, tokens)
+        return tokens[-1]
+
+    def step_over_unknown(self, word: str, start: int, end: int, best: list, tokens: list) -> None:
+        """Let characters without a piece of their own stand as bytes, where that scores better."""
+        for at in range(start, end):
+            if word[at] not in self.known and best[at] + self.unknown > best[at + 1]:
+                best[at + 1] = best[at] + self.unknown
+                tokens[at + 1] = tokens[at] + len(word[at].encode("utf-8", "surrogatepass"))
 
     def count(self, text: str | None) -> int:
         if not text:

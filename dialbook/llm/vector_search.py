@@ -128,7 +128,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5,
     spark = vectors.sparkSession
     present = F.col("id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0)
     vectors = vectors.select("id", "vector").where(present)
-    queries = queries.select("id", "vector").where(present)
+    # new names for the same columns, since queries are often taken from the vectors themselves
+    queries = queries.where(present).select(F.col("id").alias("id"), F.col("vector").alias("vector"))
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / block_rows))
     length = F.size("vector").alias("length")
