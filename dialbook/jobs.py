@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialbook.plans import reports as R
 from dialbook.plans import warehouse as W
+from dialbook.session import run_folder
+from dialbook.sources.sinks import table_materialize, write_table
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> W.RawTables:
@@ -45,8 +47,11 @@ def call_classify(spark, tables_dir):
 
 
 def calls_merge(spark, tables_dir):
-    """Distinct connection records of calls, voicemails and support calls."""
-    return _wh(spark, tables_dir).merged
+    """Write the distinct connection records of the three sources, and the row counts beside them."""
+    wh, folder = _wh(spark, tables_dir), run_folder(spark, "merged-calls")
+    merged = table_materialize(wh.merged, f"{folder}/records")
+    write_table(W.merge_reconciliation(wh.raw, merged), f"{folder}/counts")
+    return merged
 
 
 def customers_dedup(spark, tables_dir):
@@ -55,8 +60,8 @@ def customers_dedup(spark, tables_dir):
 
 
 def customer_enrich(spark, tables_dir):
-    """Current contracts with age, tenure, location and county."""
-    return _cust(spark, tables_dir)
+    """Write the current contracts with age, tenure, location and county; return the written table."""
+    return table_materialize(_cust(spark, tables_dir), run_folder(spark, "customers"))
 
 
 def rate_card(spark, tables_dir):
@@ -261,27 +266,27 @@ def billing_reports(spark, tables_dir):
 # ---------------------------------------------------------------- usage reports
 
 def calls_by_customer(spark, tables_dir):
-    return R.calls_by_customer(_fact(spark, tables_dir))
+    return R.calls_by_customer(_wh(spark, tables_dir).merged)
 
 
 def calls_by_customer_in_month(spark, tables_dir):
-    return R.calls_by_customer_in_month(_fact(spark, tables_dir))
+    return R.calls_by_customer_in_month(_wh(spark, tables_dir).merged)
 
 
 def calls_by_time_of_day(spark, tables_dir):
-    return R.calls_by_time_of_day(_fact(spark, tables_dir))
+    return R.calls_by_time_of_day(_wh(spark, tables_dir).merged)
 
 
 def calls_by_weekday(spark, tables_dir):
-    return R.calls_by_weekday(_fact(spark, tables_dir))
+    return R.calls_by_weekday(_wh(spark, tables_dir).merged)
 
 
 def calls_by_day(spark, tables_dir):
-    return R.calls_by_day(_fact(spark, tables_dir))
+    return R.calls_by_day(_wh(spark, tables_dir).merged)
 
 
 def calls_by_month(spark, tables_dir):
-    return R.calls_by_month(_fact(spark, tables_dir))
+    return R.calls_by_month(_wh(spark, tables_dir).merged)
 
 
 def active_customer_count(spark, tables_dir):
@@ -298,15 +303,15 @@ def last_call_by_customer(spark, tables_dir):
 
 
 def approx_distinct_callers(spark, tables_dir):
-    return R.approx_distinct_callers(_fact(spark, tables_dir))
+    return R.approx_distinct_callers(_wh(spark, tables_dir).merged)
 
 
 def approx_duration_quantiles(spark, tables_dir):
-    return R.approx_duration_quantiles(_fact(spark, tables_dir))
+    return R.approx_duration_quantiles(_wh(spark, tables_dir).merged)
 
 
 def approx_top_callers(spark, tables_dir):
-    return R.approx_top_callers(_fact(spark, tables_dir))
+    return R.approx_top_callers(_wh(spark, tables_dir).merged)
 
 
 # ---------------------------------------------------------------- churn cases and models

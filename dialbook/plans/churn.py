@@ -52,9 +52,10 @@ def prepare(spark: SparkSession, tables_dir: str, seed: str = "0",
     test = samples.where(F.col("sample") == "test").drop("sample")
     train = samples.where(F.col("sample") == "train").drop("sample")
     balanced = FE.undersample(train, keep_above)
+    write_table(FE.target_view(test), f"{folder}/test_labels")
     return Samples(folder=folder, cases=samples.drop("bucket", "sample"),
                    assigned=samples.select("case_id", "churned", "bucket", "sample"),
-                   test=test, train=train, balanced=balanced, targets=FE.target_view(test))
+                   test=test, train=train, balanced=balanced, targets=spark.read.parquet(f"{folder}/test_labels"))
 
 
 def train_and_save(s: Samples, algorithm: str, training_set: str,

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, functions as F
 from dialbook.functions.money import div_round_half_away
 
 TARGET = "churned"
+ROWS_PER_PARTITION = 50_000
 NUMERIC_INPUTS = ["month_num", "cost_per_month", "total_calls", "plan_id", "age",
                   "years_under_contract", "made_custserv", "made_roaming", "made_international"]
 TEXT_INPUTS = ["nrs", "county"]
@@ -37,32 +38,51 @@ SEED = 42
 ALGORITHMS = ("decision_tree", "naive_bayes", "random_forest")
 
 
-def _prepare_stages():
-    casts = ", ".join(f"CAST({c} AS DOUBLE) AS _x_{c}" for c in NUMERIC_INPUTS)
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {casts}, CAST({TARGET} AS DOUBLE) AS _label FROM __THIS__"),
-        Imputer(strategy="median", inputCols=[f"_x_{c}" for c in NUMERIC_INPUTS],
-                outputCols=[f"_f_{c}" for c in NUMERIC_INPUTS]),
+@dataclass(frozen=True)
+class Inputs:
+    """What the training rows hold: number columns with any value, and the most categories of a text column."""
+
+    filled: tuple[str, ...]
+    categories: int
+
+    @classmethod
+    def of(cls, train: DataFrame) -> "Inputs":
+        found = train.agg(*[F.count(c).alias(c) for c in NUMERIC_INPUTS],
+                          *[F.count_distinct(c).alias(c) for c in TEXT_INPUTS]).first()
+        return cls(tuple(c for c in NUMERIC_INPUTS if found[c]), max(found[c] for c in TEXT_INPUTS))
+
+    def among(self, columns: list[str]) -> list[str]:
+        return [c for c in columns if c in self.filled]
+
+
+def _prepare_stages(inputs: Inputs):
+    """Number columns without any value in training teach nothing and are left out."""
+    casts = "".join(f"CAST({c} AS DOUBLE) AS _x_{c}, " for c in inputs.filled)
+    impute = [Imputer(strategy="median", inputCols=[f"_x_{c}" for c in inputs.filled],
+                      outputCols=[f"_f_{c}" for c in inputs.filled])] if inputs.filled else []
+    return [
+        SQLTransformer(statement=f"SELECT *, {casts}CAST({TARGET} AS DOUBLE) AS _label FROM __THIS__"),
+        *impute,
         StringIndexer(inputCols=TEXT_INPUTS, outputCols=[f"_i_{c}" for c in TEXT_INPUTS],
                       handleInvalid="keep", stringOrderType="alphabetAsc"),
     ]
-    return stages
 
 
-def _tree_stages(classifier):
-    inputs = [f"_f_{c}" for c in NUMERIC_INPUTS] + [f"_i_{c}" for c in TEXT_INPUTS]
-    return _prepare_stages() + [
-        VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep"),
+def _tree_stages(classifier, inputs: Inputs):
+    columns = [f"_f_{c}" for c in inputs.filled] + [f"_i_{c}" for c in TEXT_INPUTS]
+    return _prepare_stages(inputs) + [
+        VectorAssembler(inputCols=columns, outputCol="_features", handleInvalid="keep"),
         classifier,
     ]
 
 
-def _bayes_stages(bins: int = 10):
-    binned = [f"_b_{c}" for c in BINNED_INPUTS]
-    coded = [f"_f_{c}" for c in CODED_INPUTS] + [f"_i_{c}" for c in TEXT_INPUTS]
-    return _prepare_stages() + [
-        QuantileDiscretizer(numBuckets=bins, inputCols=[f"_f_{c}" for c in BINNED_INPUTS],
-                            outputCols=binned, handleInvalid="keep", relativeError=0.001),
+def _bayes_stages(inputs: Inputs, bins: int = 10):
+    measured = inputs.among(BINNED_INPUTS)
+    binned = [f"_b_{c}" for c in measured]
+    coded = [f"_f_{c}" for c in inputs.among(CODED_INPUTS)] + [f"_i_{c}" for c in TEXT_INPUTS]
+    discretize = [QuantileDiscretizer(numBuckets=bins, inputCols=[f"_f_{c}" for c in measured],
+                                      outputCols=binned, handleInvalid="keep", relativeError=0.001)] if measured else []
+    return _prepare_stages(inputs) + discretize + [
         OneHotEncoder(inputCols=binned + coded, outputCols=[f"_o{i}" for i in range(len(binned + coded))],
                       handleInvalid="keep", dropLast=False),
         VectorAssembler(inputCols=[f"_o{i}" for i in range(len(binned + coded))], outputCol="_features"),
@@ -70,24 +90,28 @@ def _bayes_stages(bins: int = 10):
     ]
 
 
-def build_pipeline(algorithm: str, **params) -> Pipeline:
+def build_pipeline(algorithm: str, inputs: Inputs, **params) -> Pipeline:
+    # a tree needs a bin for each category and one for those unseen in training
+    bins = params.pop("maxBins", max(64, inputs.categories + 1))
     if algorithm == "decision_tree":
-        clf = DecisionTreeClassifier(featuresCol="_features", labelCol="_label", seed=SEED,
-                                     maxBins=params.pop("maxBins", 64), **params)
-        return Pipeline(stages=_tree_stages(clf))
+        clf = DecisionTreeClassifier(featuresCol="_features", labelCol="_label", seed=SEED, maxBins=bins, **params)
+        return Pipeline(stages=_tree_stages(clf, inputs))
     if algorithm == "random_forest":
         clf = RandomForestClassifier(featuresCol="_features", labelCol="_label",
-                                     seed=params.pop("seed", SEED), maxBins=params.pop("maxBins", 64),
-                                     **params)
-        return Pipeline(stages=_tree_stages(clf))
+                                     seed=params.pop("seed", SEED), maxBins=bins, **params)
+        return Pipeline(stages=_tree_stages(clf, inputs))
     if algorithm == "naive_bayes":
-        return Pipeline(stages=_bayes_stages(params.pop("bins", 10)))
+        return Pipeline(stages=_bayes_stages(inputs, params.pop("bins", 10)))
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
 
 def place(train: DataFrame) -> DataFrame:
-    """Fix the row placement so a seeded fit does not depend on input order."""
-    return train.repartition("case_id").sortWithinPartitions("case_id")
+    """Fix the row placement so that a seeded fit depends on the training rows alone.
+
+    The number of partitions follows from the number of rows, not from the session.
+    """
+    parts = 1 + train.count() // ROWS_PER_PARTITION
+    return train.repartition(parts, "case_id").sortWithinPartitions("case_id")
 
 
 def fit(algorithm: str, train: DataFrame, placed: bool = False, **params) -> PipelineModel:
@@ -99,10 +123,10 @@ def fit(algorithm: str, train: DataFrame, placed: bool = False, **params) -> Pip
     :func:`place`), as when several models are fitted on one training set.
     """
     if placed:
-        return build_pipeline(algorithm, **params).fit(train)
+        return build_pipeline(algorithm, Inputs.of(train), **params).fit(train)
     rows = place(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return build_pipeline(algorithm, **params).fit(rows)
+        return build_pipeline(algorithm, Inputs.of(rows), **params).fit(rows)
     finally:
         rows.unpersist()
 
@@ -123,7 +147,8 @@ def score(model: PipelineModel, cases: DataFrame, keep=()) -> DataFrame:
     """case_id, the ``keep`` columns of ``cases``, prediction, probability (of the
     predicted class), churn_probability."""
     scored = model.transform(cases)
-    p = vector_to_array("probability")[1]
+    # a model that saw no churner knows one class only
+    p = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return scored.select(
         "case_id", *keep,
         F.when(p > 0.5, 1).otherwise(0).cast("int").alias("prediction"),

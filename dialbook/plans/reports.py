@@ -503,6 +503,7 @@ def approx_top_callers(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     through a scalar subquery; at most ``1 / min_share`` rows come out.
     """
     counts = fact.groupBy("phone_number").agg(F.count(F.lit(1)).cast("long").alias("approx_calls"))
-    total = fact.agg(F.count(F.lit(1))).scalar()
+    # summed from the counts per number, so the records are read once
+    total = counts.agg(F.sum("approx_calls")).scalar()
     return (counts.where(F.col("approx_calls") >= total * F.lit(min_share))
             .orderBy(F.col("approx_calls").desc(), "phone_number"))

@@ -202,12 +202,12 @@ def rate_card(call_rates: DataFrame, contract_plans: DataFrame, rate_types: Data
 
 # ---------------------------------------------------------------- fact table
 
-def calling_hot_keys(raw: RawTables, min_share: float = 0.01) -> DataFrame:
-    """Calling numbers holding at least ``min_share`` of all raw connections."""
+def calling_hot_keys(raw: RawTables, share: float | None = None) -> DataFrame:
+    """Calling numbers with more raw connections than one task should get (see :func:`hot_keys`)."""
     phones = (raw.calls.select("phone_number")
               .unionByName(raw.voicemails.select("phone_number"))
               .unionByName(raw.customer_service.select("phone_number")))
-    return hot_keys(phones, "phone_number", min_share)
+    return hot_keys(phones, "phone_number", share)
 
 
 def contracted_connections(records: DataFrame, current: DataFrame, hot: DataFrame,
@@ -260,7 +260,7 @@ class Warehouse:
         return customer_enrich(self.current, self.raw.phone_codes, self.as_of)
 
 
-def build(raw: RawTables, as_of: dt.date = AS_OF, hot_share: float = 0.01) -> Warehouse:
+def build(raw: RawTables, as_of: dt.date = AS_OF, hot_share: float | None = None) -> Warehouse:
     classified = call_classify(raw.calls)
     records = connection_records(classified, raw.voicemails, raw.customer_service)
     merged = records.distinct()

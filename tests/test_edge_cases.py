@@ -301,7 +301,7 @@ def test_salted_join_spreads_null_keys(spark):
     big = spark.range(4000).select(
         F.when(F.col("id") % 2 == 0, F.lit(None).cast("string")).otherwise(F.lit("a")).alias("k"), "id")
     dim = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
-    hot = spark.createDataFrame([], "k string")
+    hot = spark.createDataFrame([], "k string, salts int")
     out = salted_join(big, dim, "k", hot, salt_by=["id"], how="left")
     assert out.count() == 4000
     assert out.where(F.col("k").isNull() & F.col("v").isNotNull()).count() == 0   # NULL never matches
@@ -315,3 +315,33 @@ def test_newest_call_month_is_by_time_not_month_number(spark):
     cs = spark.createDataFrame([], schemas.RAW["customer_service"])
     raw = W.RawTables(calls=calls, voicemails=vm, customer_service=cs)
     assert spark.range(1).select(newest_call_month(raw).alias("m")).first()["m"] == 4
+
+
+def test_hot_keys_are_split_down_to_an_even_share(spark):
+    # one key with 10% of the rows, one just under 1%, and many small ones
+    big = spark.range(100_000).select("id", F.when(F.col("id") % 10 == 0, "switchboard")
+                                      .when(F.col("id") % 101 == 1, "office").otherwise(F.col("id").cast("string")).alias("k"))
+    for share in (1 / 200, 1 / 2000):
+        hot = hot_keys(big, "k", share)
+        salted = big.join(hot, "k").groupBy("k", F.pmod(F.xxhash64("id"), "salts")).count()
+        assert {r.k for r in hot.collect()} == {"switchboard", "office"}
+        assert salted.agg(F.max("count")).first()[0] <= 2 * 100_000 * share
+
+
+def test_counting_reports_join_neither_contracts_nor_tariffs(spark, sf0001):
+    from dialbook import jobs
+    plan = jobs.calls_by_day(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_written_tables_can_be_read_back(spark, sf0001):
+    from dialbook import jobs
+    from dialbook.plans import churn
+    merged = jobs.calls_merge(spark, sf0001)
+    folder = merged.inputFiles()[0].rsplit("/records/", 1)[0]
+    counts = {r.table_name: r.row_count for r in spark.read.parquet(f"{folder}/counts").collect()}
+    assert merged.count() in counts.values() and len(counts) == 4
+    assert jobs.customer_enrich(spark, sf0001).inputFiles()
+    samples = churn.prepare(spark, sf0001)
+    labels = spark.read.parquet(f"{samples.folder}/test_labels")
+    assert labels.columns == ["case_id", "churned"] and labels.count() == samples.test.count() > 0

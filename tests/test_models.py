@@ -68,6 +68,29 @@ def test_same_rows_same_model(spark):
     assert a.exceptAll(b).count() == 0
 
 
+def test_placement_does_not_follow_the_session(spark):
+    train, kept = _cases(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    scores = []
+    try:
+        for partitions in ("4", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            scores.append(sorted(map(tuple, M.score(M.fit("random_forest", train), train).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+    assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("algorithm", M.ALGORITHMS)
+def test_fits_any_training_set(spark, algorithm):
+    many = _cases(spark, 800).withColumn("county", F.concat(F.lit("county "), (F.col("total_calls") * 7 + F.col("month_num")) % 80))
+    no_age = many.withColumn("age", F.lit(None).cast("int"))
+    nobody_left = no_age.withColumn("churned", F.lit(0))
+    for train in (no_age, nobody_left):
+        scored = M.score(M.fit(algorithm, train), many).collect()
+        assert len(scored) == 800 and all(0 <= r.churn_probability <= 1 for r in scored)
+    assert all(r.churn_probability < 0.5 for r in scored)
+
+
 def test_latest_month_scores_use_the_best_model(spark, sf0001):
     from dialbook.plans import churn as C
     from dialbook.plans import warehouse as W
