@@ -1,10 +1,5 @@
 """Joins that stay safe at scale.
 
-``lookup_join``
-    Broadcasts a lookup only after checking that its row count is within a
-    bound; above it the join falls back to a shuffle join that AQE may still
-    turn into a broadcast from runtime statistics.
-
 ``hot_keys`` / ``salted_join``
     A single calling number (a switchboard, say) can hold a large share of all
     connections.  Joining such a key to a dimension by hash partitioning would
@@ -20,28 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from dialbook.schemas import LOOKUP_ROW_LIMIT
-
-
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def checked_broadcast(df: DataFrame, limit: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` itself.
-
-    The check reads at most ``limit + 1`` rows and is remembered per plan, so
-    a lookup used by many jobs of one session is counted once.
-    """
-    key = (df.semanticHash(), limit)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                limit: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    return df.join(checked_broadcast(lookup, limit), on, how)
-
 
 def hot_keys(df: DataFrame, key: str, share: float | None = None) -> DataFrame:
     """Keys that hold more than ``share`` of the rows of ``df``, with the ``salts`` to split each into.

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from dialbook.operators.joins import checked_broadcast
 
 
 def longest_prefix_match(df: DataFrame, codes: DataFrame, phone_col: str = "phone_number",
@@ -21,7 +20,7 @@ def longest_prefix_match(df: DataFrame, codes: DataFrame, phone_col: str = "phon
     after the first of the phone number; no match leaves the columns NULL.
     """
     codes_text = codes.select(F.col("prefix").cast("string").alias("_prefix"), *take)
-    codes_b = checked_broadcast(codes_text)
+    codes_b = codes_text
     out = df
     for n in lengths:
         renamed = codes_b.select(F.col("_prefix").alias(f"_p{n}"),

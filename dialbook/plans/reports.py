@@ -3,7 +3,7 @@
 Each report is a function of the fact table (``fact``), the enriched
 customer dimension (``cust``) and the fixed-size lookups.  Every grouped
 report aggregates before it joins a lookup, so the joins see one row per
-group and the lookups are broadcast after a size check.  Sums of money are
+group, and Spark broadcasts the small lookups.  Sums of money are
 exact decimals; means are rounded from exact cent sums and counts.
 Sorting is only for presentation and always states where NULLs go.
 """
@@ -18,7 +18,6 @@ from dialbook.functions.calendar import (
     day_name, first_of_month, month_name, period_months, time_of_day,
 )
 from dialbook.functions.money import cents, div_round_half_away, exact_mean, price_call
-from dialbook.operators.joins import checked_broadcast
 from dialbook.operators.ranking import rank_desc
 
 JANUARY = 1
@@ -147,7 +146,7 @@ def monthly_itemised_bills(fact: DataFrame) -> DataFrame:
 def revenue_by_plan(fact: DataFrame, plans: DataFrame) -> DataFrame:
     """plans has contract_id, contract_name."""
     per_plan = fact.groupBy("plan_id").agg(_revenue())
-    named = per_plan.join(checked_broadcast(plans), F.col("plan_id") == F.col("contract_id"), "inner")
+    named = per_plan.join(plans, F.col("plan_id") == F.col("contract_id"), "inner")
     return (named.select("plan_id", F.col("contract_name").alias("plan_name"), "revenue")
             .orderBy(F.col("revenue").desc_nulls_first(), "plan_id"))
 
@@ -155,8 +154,8 @@ def revenue_by_plan(fact: DataFrame, plans: DataFrame) -> DataFrame:
 def revenue_by_plan_and_type(fact: DataFrame, plans: DataFrame, types: DataFrame) -> DataFrame:
     per_group = fact.groupBy("plan_id", "call_type").agg(_revenue())
     named = (per_group
-             .join(checked_broadcast(plans), F.col("plan_id") == F.col("contract_id"), "inner")
-             .join(checked_broadcast(types), F.col("call_type") == F.col("rate_type_id"), "inner"))
+             .join(plans, F.col("plan_id") == F.col("contract_id"), "inner")
+             .join(types, F.col("call_type") == F.col("rate_type_id"), "inner"))
     return (named.select("plan_id", F.col("contract_name").alias("plan_name"), "call_type",
                          "rate_name", "revenue")
             .orderBy(F.col("revenue").desc_nulls_first(), "plan_id", "call_type"))
@@ -168,7 +167,7 @@ def avg_call_cost(fact: DataFrame) -> DataFrame:
 
 def avg_cost_by_type(fact: DataFrame, types: DataFrame) -> DataFrame:
     per_type = fact.groupBy("call_type").agg(_mean_cost())
-    named = per_type.join(checked_broadcast(types), F.col("call_type") == F.col("rate_type_id"), "inner")
+    named = per_type.join(types, F.col("call_type") == F.col("rate_type_id"), "inner")
     return (named.select("call_type", "rate_name", "avg_cost")
             .orderBy(F.col("avg_cost").desc_nulls_first(), "call_type"))
 
@@ -177,7 +176,7 @@ def plan_revenue_by_month(fact: DataFrame, plans: DataFrame) -> DataFrame:
     per_group = (fact.where(F.col("call_time").isNotNull())
                  .groupBy(first_of_month("call_time").alias("bill_month"), "plan_id")
                  .agg(_calls("calls"), _revenue()))
-    named = per_group.join(checked_broadcast(plans), F.col("plan_id") == F.col("contract_id"), "inner")
+    named = per_group.join(plans, F.col("plan_id") == F.col("contract_id"), "inner")
     return (named.select("bill_month", "plan_id", F.col("contract_name").alias("plan_name"),
                          "calls", "revenue")
             .orderBy("bill_month", "plan_id"))
@@ -207,7 +206,7 @@ def revenue_by_grade(fact: DataFrame, cust: DataFrame, grades: DataFrame) -> Dat
                  .agg(F.count(F.lit(1)).cast("long").alias("customers"),
                       F.sum("calls").cast("long").alias("calls"),
                       F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
-    named = per_grade.join(checked_broadcast(grades.select("nrs", "nrs_label")), "nrs", "inner")
+    named = per_grade.join(grades.select("nrs", "nrs_label"), "nrs", "inner")
     return (named.select("nrs", "nrs_label", "customers", "calls", "revenue")
             .orderBy(F.col("revenue").desc_nulls_first(), "nrs"))
 
@@ -222,7 +221,7 @@ def revenue_by_time_of_day(fact: DataFrame, types: DataFrame) -> DataFrame:
     """
     per_group = (fact.groupBy(time_of_day("call_time").alias("time_of_day"), "call_type")
                  .agg(_calls("calls"), _revenue()))
-    named = per_group.join(checked_broadcast(types), F.col("call_type") == F.col("rate_type_id"), "left")
+    named = per_group.join(types, F.col("call_type") == F.col("rate_type_id"), "left")
     return (named.select("time_of_day", "call_type", "rate_name", "calls",
                          F.col("revenue").cast("decimal(28,2)").alias("revenue"))
             .orderBy(F.col("revenue").desc_nulls_first(), F.col("time_of_day").asc_nulls_last(),
@@ -264,8 +263,8 @@ def tariff_what_if(fact: DataFrame, alternative_rates: DataFrame, plans: DataFra
     call_type_id, cost_per_minute; one row per pair).  Every fact row with a
     plan is re-priced exactly as the warehouse prices it (by the second,
     half away from zero to cents); a pair missing from the card gives no
-    cost, as in the fact table.  The card is a lookup, broadcast after a
-    size check, so the re-pricing runs in the scan and only per-plan partial
+    cost, as in the fact table.  The card is a lookup, small enough to be
+    broadcast, so the re-pricing runs in the scan and only per-plan partial
     sums are shuffled.  ``plans`` has contract_id, contract_name.
     """
     card = alternative_rates.select(F.col("plan_id").alias("_alt_plan"),
@@ -273,12 +272,12 @@ def tariff_what_if(fact: DataFrame, alternative_rates: DataFrame, plans: DataFra
                                     F.col("cost_per_minute").alias("_alt_rate"))
     billed = fact.where(F.col("plan_id").isNotNull())
     repriced = billed.join(
-        checked_broadcast(card),
+        card,
         (F.col("plan_id") == F.col("_alt_plan")) & (F.col("call_type") == F.col("_alt_type")), "left")
     per_plan = repriced.groupBy("plan_id").agg(
         _calls("calls"), _revenue(),
         F.sum(price_call("duration", "_alt_rate")).alias("alternative_revenue"))
-    named = per_plan.join(checked_broadcast(plans), F.col("plan_id") == F.col("contract_id"), "left")
+    named = per_plan.join(plans, F.col("plan_id") == F.col("contract_id"), "left")
     money = "decimal(28,2)"
     return (named.select(
         "plan_id", F.col("contract_name").alias("plan_name"), "calls",
@@ -302,7 +301,7 @@ def avg_age(cust: DataFrame) -> DataFrame:
 
 def grade_distribution(cust: DataFrame, grades: DataFrame) -> DataFrame:
     per_grade = cust.groupBy("nrs").agg(F.count(F.lit(1)).cast("long").alias("frequency"))
-    named = per_grade.join(checked_broadcast(grades), "nrs", "inner")
+    named = per_grade.join(grades, "nrs", "inner")
     return (named.select("nrs", "nrs_label", "nrs_description", "frequency")
             .orderBy(F.col("frequency").desc(), "nrs"))
 

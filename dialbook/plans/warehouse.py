@@ -10,7 +10,7 @@ The plan, end to end::
                                                       |
                                        distinct inside the join's partitions
                                                       |
-    call_rates (broadcast, size checked) ---------> join on (plan, type)
+    call_rates (broadcast while small)  ---------> join on (plan, type)
                                                       |
                                                       v
                                            total_cost in exact cents
@@ -21,7 +21,7 @@ own record columns, so copies of a record land in the same task and the
 distinct needs no shuffle of its own.  Hot calling numbers are spread over
 the salts.  The contracts take one shuffle for their dedup (a partial max, so
 repeated contracts cannot skew it) and one to meet the records.  The lookups
-are fixed-size and broadcast after a row-count check.
+are fixed-size, and Spark broadcasts them below its own size threshold.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from dialbook.functions.calendar import (
     day_name, month_name, time_of_day, whole_years, years_two_places,
 )
 from dialbook.functions.money import price_call
-from dialbook.operators.joins import checked_broadcast, hot_keys, salted_join
+from dialbook.operators.joins import hot_keys, salted_join
 from dialbook.operators.prefix import longest_prefix_match
 from dialbook.operators.quality import check_foreign_key, check_primary_key, reconcile_counts
 from dialbook.sources.tables import load_raw, rename_lookup_headers
@@ -195,8 +195,8 @@ def rate_card(call_rates: DataFrame, contract_plans: DataFrame, rate_types: Data
     plans = rename_lookup_headers("contract_plans", contract_plans)
     types = rename_lookup_headers("rate_types", rate_types)
     out = (call_rates
-           .join(checked_broadcast(plans), F.col("plan_id") == F.col("contract_id"), "left")
-           .join(checked_broadcast(types), F.col("call_type_id") == F.col("rate_type_id"), "left"))
+           .join(plans, F.col("plan_id") == F.col("contract_id"), "left")
+           .join(types, F.col("call_type_id") == F.col("rate_type_id"), "left"))
     return out.select("plan_id", "contract_name", "call_type_id", "rate_name", "cost_per_minute")
 
 
@@ -232,7 +232,7 @@ def price(contracted: DataFrame, call_rates: DataFrame) -> DataFrame:
     rates = call_rates.select(F.col("plan_id").alias("_rate_plan"),
                               F.col("call_type_id").alias("_rate_type"), "cost_per_minute")
     joined = contracted.join(
-        checked_broadcast(rates),
+        rates,
         (F.col("plan_id") == F.col("_rate_plan")) & (F.col("call_type") == F.col("_rate_type")),
         "left")
     return (joined.withColumn("tariff_found", F.col("_rate_plan").isNotNull())
@@ -324,11 +324,11 @@ def foreign_key_orphans(fact: DataFrame, current: DataFrame, raw: RawTables) ->
     checks = [
         check_foreign_key(fact, ["call_time"], date_dim(fact), ["date_long"], "fact_date"),
         check_foreign_key(fact, ["phone_number"], current, ["phone_number"], "fact_customer"),
-        check_foreign_key(fact, ["plan_id"], checked_broadcast(raw.contract_plans), ["id"], "fact_plan"),
-        check_foreign_key(fact, ["call_type"], checked_broadcast(raw.rate_types), ["id"], "fact_rate_type"),
-        check_foreign_key(fact, ["plan_id", "call_type"], checked_broadcast(raw.call_rates),
+        check_foreign_key(fact, ["plan_id"], raw.contract_plans, ["id"], "fact_plan"),
+        check_foreign_key(fact, ["call_type"], raw.rate_types, ["id"], "fact_rate_type"),
+        check_foreign_key(fact, ["plan_id", "call_type"], raw.call_rates,
                           ["plan_id", "call_type_id"], "fact_call_rate"),
-        check_foreign_key(current, ["nrs"], checked_broadcast(raw.nrs_descriptor), ["nrs"],
+        check_foreign_key(current, ["nrs"], raw.nrs_descriptor, ["nrs"],
                           "customer_grade"),
     ]
     out = checks[0]

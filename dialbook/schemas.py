@@ -80,10 +80,6 @@ RAW = {
     "nrs_descriptor": NRS_DESCRIPTOR,
 }
 
-# The lookups have a fixed size independent of the traffic; a loaded lookup
-# larger than this is not broadcast.
-LOOKUP_ROW_LIMIT = 10_000
-
 FACT = _fields(
     ("connection_id", StringType()),
     ("phone_number", StringType()),
@@ -107,5 +103,5 @@ __all__ = [
     "BooleanType", "LongType", "CALLS", "TYPED_CONNECTIONS", "CUSTOMERS",
     "CALL_RATES", "GENERIC_LOOKUP", "PHONE_CODES", "NRS_DESCRIPTOR", "RAW",
     "FACT", "MERGED_RECORD", "CASE_COLUMNS", "RATE", "COST", "MONEY_SUM",
-    "TENURE", "LOOKUP_ROW_LIMIT",
+    "TENURE",
 ]
