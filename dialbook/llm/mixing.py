@@ -92,8 +92,12 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
     plan = (targets.join(last.select(F.col("s").alias("cut_source"), "last_key", "cut_range"),
                          F.col("source").eqNullSafe(F.col("cut_source")), "left")
             .select(F.col("source").alias("s"), "source_size", "target", "passes", "last_key", "cut_range"))
+    # a source may hold most documents, so its one row of the plan is copied to several tasks
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = plan.withColumn("p", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    documents = documents.withColumn("mix_part", F.pmod("mix_key", F.lit(parts)).cast("int"))
     in_last_pass = (F.shiftright("mix_key", 64 - RANGE_BITS) < F.col("cut_range")) | (
         F.col("mix_key") <= F.col("last_key"))
-    return (documents.join(plan, F.col("source").eqNullSafe(F.col("s")), "left")
+    return (documents.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("mix_part") == F.col("p")), "left")
             .withColumn("copies", F.col("passes") + F.when(in_last_pass, 1).otherwise(0))
-            .drop("s", "passes", "last_key", "cut_range", "mix_key"))
+            .drop("s", "p", "passes", "last_key", "cut_range", "mix_key", "mix_part"))
