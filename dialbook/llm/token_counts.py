@@ -3,7 +3,8 @@
 An Aho-Corasick automaton finds every vocabulary piece that ends at each
 character; a Viterbi pass keeps only the best score and its number of pieces.
 White space is written as in SentencePiece: one mark before the text and one for
-each space.  Scores add up in double precision.  No piece continues past the start of a new word, so words are
+each space.  Scores add up in double precision; the library adds in single
+precision, which blurs small scores after a character without a piece.  No piece continues past the start of a new word, so words are
 segmented one by one and the counts of repeated words are remembered.
 """
 
@@ -26,20 +27,32 @@ REMEMBERED_WORDS = 500_000
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with their scores; characters without a piece cost one token per UTF-8 byte."""
+    """Pieces with their scores, and the score of a character that has no piece.
+
+    Such a character costs one token per UTF-8 byte.
+    """
 
     scores: dict[str, float]
+    unknown: float
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
-        """The text pieces and scores of a SentencePiece model file, which must hold all byte pieces."""
-        from sentencepiece import SentencePieceProcessor
-        model = SentencePieceProcessor(model_file=path)
-        ids = range(model.get_piece_size())
-        if sum(map(model.is_byte, ids)) != 256:
+        """Read a SentencePiece model file, which must hold all byte pieces.
+
+        Pieces that the model's maker defined by hand are preferred to learned ones: they
+        score as much as the best learned piece for each of their bytes, less a tenth.
+        """
+        from sentencepiece import sentencepiece_model_pb2 as format_of
+        model = format_of.ModelProto()
+        with open(path, "rb") as file:
+            model.ParseFromString(file.read())
+        kind = format_of.ModelProto.SentencePiece
+        if sum(p.type == kind.BYTE for p in model.pieces) != 256:
             raise ValueError(f"{path} has no byte pieces for unknown characters")
-        return cls({model.id_to_piece(i): model.get_score(i) for i in ids if not (
-            model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))})
+        learned = {p.piece: p.score for p in model.pieces if p.type == kind.NORMAL}
+        best = max(learned.values())
+        defined = {p.piece: len(p.piece.encode()) * best - 0.1 for p in model.pieces if p.type == kind.USER_DEFINED}
+        return cls(learned | defined, min(learned.values()) - UNKNOWN_PENALTY)
 
 
 class TokenCounter:
@@ -49,7 +62,7 @@ class TokenCounter:
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
         self.known = {p for p in vocabulary.scores if len(p) == 1}
-        self.unknown = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
+        self.unknown = vocabulary.unknown
         crosses = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in vocabulary.scores)
         self.words = re.compile(r"(?s).+" if crosses else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.remembered: dict[str, int] = {}
@@ -61,15 +74,15 @@ class TokenCounter:
         every character, as in the tokenizer's own search.
         """
         best, tokens = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
-        filled = 0
-        # pieces come by their end, the longest first, and only a better score replaces another
+        last, filled = [0] * (len(word) + 1), 0
         for end, (length, score) in self.pieces.iter(word):
             if end > filled:
                 self.step_over_unknown(word, filled, end, best, tokens)
             filled = end
             total = best[end + 1 - length] + score
-            if total > best[end + 1]:
+            if total > best[end + 1] or total == best[end + 1] and length > last[end + 1]:
                 best[end + 1], tokens[end + 1] = total, tokens[end + 1 - length] + 1
+                last[end + 1] = length
         self.step_over_unknown(word, filled, len(word), best, tokens)
         return tokens[-1]
 
