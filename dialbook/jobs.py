@@ -252,6 +252,23 @@ def churn_rate_by_plan(spark, tables_dir):
     return R.churn_rate_by_plan(_cust(spark, tables_dir))
 
 
+def retention_curve(spark, tables_dir):
+    """Share of each plan's contracts still running after any number of months."""
+    return R.retention_curve(_cust(spark, tables_dir))
+
+
+def revenue_bridge(spark, tables_dir):
+    """Monthly change in revenue by cancelled, silent, new and staying callers."""
+    wh = _wh(spark, tables_dir)
+    return R.revenue_bridge(wh.fact, wh.current)
+
+
+def unusual_silence(spark, tables_dir):
+    """Active customers now silent for longer than ever before."""
+    wh = _wh(spark, tables_dir)
+    return R.unusual_silence(wh.fact, wh.current)
+
+
 def customer_360(spark, tables_dir):
     wh = _wh(spark, tables_dir)
     return R.customer_360(wh.fact, wh.customers)
@@ -402,11 +419,7 @@ def churn_model_comparison(spark, tables_dir):
 
 
 def customer_churn_scores(spark, tables_dir):
-    """Latest-month churn probability of every active customer from the best of the six models."""
-    from dialbook.plans.churn import (
-        best_model, compare_models, latest_month_scores, newest_call_month, prepare,
-    )
-    samples = prepare(spark, tables_dir)
-    _, comparison = compare_models(samples)
-    month = newest_call_month(_raw(spark, tables_dir))
-    return latest_month_scores(samples, best_model(samples, comparison), month)
+    """Probability of leaving next month for every customer with an open contract, from the best of six models."""
+    from dialbook.plans.churn import churn_scores
+    wh = _wh(spark, tables_dir)
+    return churn_scores(wh.fact, wh.customers, wh.raw.customer_service)

@@ -8,6 +8,7 @@ only re-reads files.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -18,9 +19,11 @@ from dialbook.plans import features as FE
 from dialbook.plans import models as M
 from dialbook.plans import warehouse as W
 from dialbook.session import run_folder
-from dialbook.sources.sinks import write_table
+from dialbook.sources.sinks import table_materialize, write_table
 
 TRAINING_SETS = ("full", "balanced")
+# Months that churn scores learn from, before the month they are for.
+HISTORY = 3
 
 
 @dataclass
@@ -40,13 +43,13 @@ def build_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.case_table(wh.fact, wh.customers, wh.raw.customer_service, wh.as_of)
 
 
-def prepare(spark: SparkSession, tables_dir: str, seed: str = "0",
+def prepare(spark: SparkSession, tables_dir: str | None = None, seed: str = "0",
             max_bucket: int = FE.TEST_MAX_BUCKET, keep_above: int = FE.KEEP_ABOVE,
-            folder: str | None = None) -> Samples:
-    """Build and keep the case table, split it and undersample the training rows."""
+            folder: str | None = None, cases: DataFrame | None = None) -> Samples:
+    """Keep the case table (``cases``, or built from the raw tables), split it and undersample the training rows."""
     folder = folder or run_folder(spark, "churn")
     # the cases are written once, already split: partitioned by sample
-    assigned = FE.assign_samples(build_cases(spark, tables_dir), seed, max_bucket)
+    assigned = FE.assign_samples(build_cases(spark, tables_dir) if cases is None else cases, seed, max_bucket)
     write_table(assigned, f"{folder}/samples", partition_by="sample")
     samples = spark.read.parquet(f"{folder}/samples")
     test = samples.where(F.col("sample") == "test").drop("sample")
@@ -117,39 +120,38 @@ def compare_models(s: Samples, parallel_fits: int = 6) -> tuple[DataFrame, DataF
 
 
 def best_model(s: Samples, comparison: DataFrame) -> M.TrainedModel:
-    """The fitted model with the highest hold-out accuracy (ties: algorithm, then training set).
+    """The fitted model with the highest F1 score for leavers on the test sample.
 
-    ``comparison`` has one row per model, so only those six rows reach the
-    driver.
+    F1 counts missed leavers and false alarms, so a model that never predicts
+    churn comes last.  Ties: accuracy, algorithm, training set.  ``comparison``
+    has one row per model, so only those six rows reach the driver.
     """
-    best = comparison.orderBy(F.col("accuracy").desc_nulls_last(), "algorithm", "training_set").first()
+    f1 = F.try_divide(2 * F.col("true_positive"),
+                      2 * F.col("true_positive") + F.col("false_positive") + F.col("false_negative"))
+    best = comparison.orderBy(f1.desc_nulls_last(), F.col("accuracy").desc_nulls_last(),
+                              "algorithm", "training_set").first()
     return s.models[(best["algorithm"], best["training_set"])]
 
 
-def newest_call_month(raw: W.RawTables):
-    """Calendar month number of the newest call time in the raw records (a scalar subquery).
+def churn_scores(fact: DataFrame, cust: DataFrame, customer_service: DataFrame, history: int = HISTORY) -> DataFrame:
+    """Probability of leaving next month for every customer whose contract is open at the end of the newest month.
 
-    Case months pool years, so the largest month number is not the latest
-    month: a few December calls of the previous year would win over April.
-    The newest call decides instead; only the call_time columns are scanned.
+    The newest month is that of the newest call.  Six models learn from the
+    ``history`` months before it; the best one scores the newest month's cases,
+    of customers without calls too.  Models of the balanced training set see
+    more leavers than there are, so their probabilities serve to rank customers.
     """
-    times = (raw.calls.select("call_time")
-             .unionByName(raw.voicemails.select("call_time"))
-             .unionByName(raw.customer_service.select("call_time")))
-    return times.agg(F.month(F.max("call_time"))).scalar()
-
-
-def latest_month_scores(s: Samples, trained: M.TrainedModel, month) -> DataFrame:
-    """Churn probability of every customer active in case month ``month``.
-
-    Every case of that month is scored (one per calling number), most likely
-    leavers first.  ``month`` is a month number or a scalar column such as
-    :func:`newest_call_month`.
-    """
-    cases = s.cases.where(F.col("month_num") == month)
-    scored = M.score(trained.model, cases, keep=("phone_number", "month_num"))
-    return (scored.select("phone_number", "month_num",
-                          F.lit(trained.algorithm).alias("algorithm"),
-                          F.lit(trained.training_set).alias("training_set"),
-                          "churn_probability", "prediction")
+    spark = fact.sparkSession
+    newest = fact.agg(F.max("call_time").alias("t")).first()["t"]
+    if newest is None:
+        raise ValueError("the fact table has no dated call to learn from")
+    count = newest.year * 12 + newest.month - 1
+    months = [dt.date(m // 12, m % 12 + 1, 1) for m in range(count - history, count + 1)]
+    cases = table_materialize(FE.open_contract_months(fact, cust, customer_service, months),
+                              run_folder(spark, "open-contracts"))
+    samples = prepare(spark, cases=cases.where(F.col("case_month") < months[-1]))
+    trained = best_model(samples, compare_models(samples)[1])
+    scored = M.score(trained.model, cases.where(F.col("case_month") == months[-1]), keep=("phone_number", "case_month"))
+    return (scored.select("phone_number", "case_month", F.lit(trained.algorithm).alias("algorithm"),
+                          F.lit(trained.training_set).alias("training_set"), "churn_probability", "prediction")
             .orderBy(F.col("churn_probability").desc_nulls_last(), "phone_number"))

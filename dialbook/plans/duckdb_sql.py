@@ -287,7 +287,7 @@ CANCELLATIONS_BY_DATE = with_warehouse(
 _CHURN_BASE = f"""
 , months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2021-01-01', DATE '2021-05-01', INTERVAL 1 MONTH) t(m)),
 flags AS (
-  SELECT m.month, c.plan_id,
+  SELECT m.month, c.plan_id, c.contract_start_date,
     CASE WHEN CAST(date_trunc('month', {END_DATE}) AS DATE) = CAST(m.month + INTERVAL 1 MONTH AS DATE) THEN 1 ELSE 0 END AS cancels
   FROM months m JOIN cust c
     ON c.contract_start_date < m.month + INTERVAL 1 MONTH
@@ -305,6 +305,43 @@ CHURN_RATE_BY_PLAN = (
     "SELECT month, plan_id, count(*) AS active, sum(cancels) AS cancelling,\n"
     "  sum(cancels) / count(*) AS churn_rate FROM flags GROUP BY 1, 2")
 
+RETENTION_CURVE = (
+    f"WITH {WAREHOUSE_CTES}{_CHURN_BASE}\n" """, aged AS (
+  SELECT plan_id, CAST(date_diff('month', contract_start_date, month) AS INTEGER) AS tenure_months,
+    count(*) AS active, sum(cancels) AS cancelling FROM flags GROUP BY 1, 2)
+SELECT *, product(1 - cancelling / active) OVER (PARTITION BY plan_id ORDER BY tenure_months) AS survival FROM aged""")
+
+REVENUE_BRIDGE = with_warehouse(f""", spent AS (
+  SELECT phone_number, {BILL_MONTH} AS month, coalesce(sum(total_cost), 0) AS revenue
+  FROM fact WHERE call_time IS NOT NULL GROUP BY 1, 2),
+steps AS (
+  SELECT coalesce(n.month, CAST(b.month + INTERVAL 1 MONTH AS DATE)) AS month, n.revenue AS now, b.revenue AS before,
+    coalesce(n.phone_number, b.phone_number) AS phone_number
+  FROM spent n FULL JOIN spent b
+    ON n.phone_number IS NOT DISTINCT FROM b.phone_number AND n.month = CAST(b.month + INTERVAL 1 MONTH AS DATE)),
+ended AS (
+  SELECT s.*, coalesce({END_DATE} <= last_day(month), false) AS cancelled
+  FROM steps s LEFT JOIN current_contract USING (phone_number))
+SELECT month, coalesce(sum(before), 0) AS previous_revenue,
+  coalesce(sum(before) FILTER (now IS NULL AND cancelled), 0) AS lost_cancelled,
+  coalesce(sum(before) FILTER (now IS NULL AND NOT cancelled), 0) AS lost_silent,
+  coalesce(sum(now) FILTER (before IS NULL), 0) AS gained,
+  coalesce(sum(now - before), 0) AS staying_change, sum(now) AS revenue
+FROM ended GROUP BY month HAVING count(now) > 0""")
+
+UNUSUAL_SILENCE = with_warehouse(""", gaps AS (
+  SELECT phone_number, call_time,
+    epoch_us(call_time) - epoch_us(lag(call_time) OVER (PARTITION BY phone_number ORDER BY call_time)) AS gap
+  FROM (SELECT DISTINCT phone_number, call_time FROM fact WHERE call_time IS NOT NULL)),
+silences AS (
+  SELECT phone_number, max(call_time) AS last_call, max(gap) AS gap,
+    (SELECT epoch_us(max(call_time)) FROM fact) - epoch_us(max(call_time)) AS silence
+  FROM gaps GROUP BY 1)
+SELECT phone_number, last_call, silence // 86400000000 AS silent_days, gap // 86400000000 AS longest_gap_days,
+  (SELECT coalesce(sum(total_cost), 0) FROM fact f WHERE f.phone_number = s.phone_number) AS revenue
+FROM silences s JOIN current_contract c USING (phone_number)
+WHERE c.contract_end_date IS NULL AND silence > gap""")
+
 CUSTOMER_360 = with_warehouse("""
 SELECT c.phone_number, c.plan_id, c.nrs, c.age, c.county, c.years_under_contract, c.contract_end_date,
   count(f.phone_number) AS total_calls,

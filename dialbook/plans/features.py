@@ -88,6 +88,39 @@ def case_table_leak_free(fact: DataFrame, cust: DataFrame, customer_service: Dat
         F.coalesce(churned, F.lit(0)).cast("int").alias("churned"))
 
 
+def open_contract_months(fact: DataFrame, cust: DataFrame, customer_service: DataFrame,
+                         months: list[dt.date]) -> DataFrame:
+    """One case per customer and month (a first day) at whose end the contract is open, with or without calls.
+
+    The inputs are those of :func:`case_table_leak_free`.  ``month_num`` stays
+    NULL, which models leave out: a model for the next month must not learn
+    from a month's number.
+    """
+    end, month_end = end_date(), F.last_day("case_month")
+    customers = (cust.select("phone_number", "plan_id", "nrs", "county", "dob", "contract_start_date",
+                             end.alias("_end"), F.explode(F.array(*map(F.lit, months))).alias("case_month"))
+                 .where(F.coalesce(F.col("contract_start_date") <= month_end, F.lit(True))
+                        & (F.col("_end").isNull() | (F.col("_end") > month_end))))
+    in_months = lambda df: df.where((F.col("call_time") >= F.lit(min(months)))
+                                    & (F.col("call_time") < F.add_months(F.lit(max(months)), 1)))
+    usage = _monthly_usage(in_months(fact), first_of_month("call_time").alias("case_month"))
+    support = (in_months(customer_service).select("phone_number", first_of_month("call_time").alias("case_month"))
+               .distinct().withColumn("made_custserv", F.lit(1)))
+    cases = (customers.join(usage, ["phone_number", "case_month"], "left")
+             .join(support, ["phone_number", "case_month"], "left"))
+    counted = {c: F.coalesce(c, F.lit(0)) for c in ("made_custserv", "made_roaming", "made_international")}
+    leaves = F.trunc("_end", "month") == F.add_months("case_month", 1)
+    return cases.select(
+        F.concat_ws("|", "phone_number", F.date_format("case_month", "yyyy-MM")).alias("case_id"),
+        "phone_number", "case_month", F.lit(None).cast("int").alias("month_num"),
+        F.coalesce("cost_per_month", F.lit(0)).cast("decimal(28,2)").alias("cost_per_month"),
+        F.coalesce("total_calls", F.lit(0)).cast("long").alias("total_calls"), "plan_id", "nrs",
+        whole_years(month_end, F.col("dob")).alias("age"), "county",
+        years_two_places(month_end, F.col("contract_start_date")).alias("years_under_contract"),
+        *[value.cast("int").alias(name) for name, value in counted.items()],
+        F.when(leaves, 1).otherwise(0).cast("int").alias("churned"))
+
+
 def case_count(cases: DataFrame) -> DataFrame:
     return cases.agg(F.count(F.lit(1)).cast("long").alias("cases"),
                      F.count(F.when(F.col("churned") == 1, 1)).cast("long").alias("churned_cases"))

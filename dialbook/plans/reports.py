@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dialbook.functions.calendar import (
     day_name, first_of_month, month_name, period_months, time_of_day,
@@ -414,6 +414,72 @@ def customer_360(fact: DataFrame, cust: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(fact: DataFrame, current: DataFrame) -> DataFrame:
+    """Each month's change in revenue, by what the callers behind it did.
+
+    Callers of the month before who made no call this month are lost: cancelled
+    if their contract ended by the end of this month, else silent.  The fact is
+    reduced to one row per number and month first; each such row then counts as
+    this month's revenue and as the next month's previous revenue.
+    """
+    from dialbook.plans.warehouse import end_date
+
+    zero = F.lit(0).cast("decimal(28,2)")
+    monthly = (fact.where(F.col("call_time").isNotNull())
+               .groupBy("phone_number", first_of_month("call_time").alias("month"))
+               .agg(F.coalesce(F.sum("total_cost"), zero).alias("revenue")))
+    views = F.array(F.struct(F.col("month"), F.col("revenue").alias("now")),
+                    F.struct(F.add_months("month", 1).alias("month"), F.lit(None).cast("decimal(28,2)").alias("now")))
+    steps = (monthly.select("phone_number", "revenue", F.explode(views).alias("v"))
+             .groupBy("phone_number", "v.month")
+             .agg(F.max("v.now").alias("now"), F.max(F.when(F.col("v.now").isNull(), F.col("revenue"))).alias("before")))
+    steps = steps.join(current.select("phone_number", end_date().alias("end")), "phone_number", "left")
+    here, was = F.col("now").isNotNull(), F.col("before").isNotNull()
+    cancelled = F.coalesce(F.col("end") <= F.last_day("month"), F.lit(False))
+
+    def total(amount, *conditions):
+        for condition in conditions:
+            amount = F.when(condition, amount)
+        return F.coalesce(F.sum(amount), zero).cast("decimal(28,2)")
+
+    now, before = F.col("now"), F.col("before")
+    return (steps.groupBy("month").agg(
+        F.count("now").alias("callers"),
+        total(before).alias("previous_revenue"),
+        total(before, ~here, cancelled).alias("lost_cancelled"),
+        total(before, ~here, ~cancelled).alias("lost_silent"),
+        total(now, ~was).alias("gained"),
+        total(now - before, here, was).alias("staying_change"),
+        total(now).alias("revenue")).where("callers > 0").drop("callers").orderBy("month"))
+
+
+def unusual_silence(fact: DataFrame, current: DataFrame) -> DataFrame:
+    """Active customers who have been silent for longer than ever between two of their calls.
+
+    Gaps are measured within each number's days first and then from day to day,
+    so no task holds all calls of a busy number.
+    """
+    day, time = F.to_date("call_time").alias("day"), F.col("call_time")
+    before = F.lag("call_time").over(Window.partitionBy("phone_number", "day").orderBy("call_time"))
+    days = (fact.select("phone_number", day, "call_time", "total_cost").withColumn("gap", time - before)
+            .groupBy("phone_number", "day")
+            .agg(F.min("call_time").alias("first"), F.max("call_time").alias("last"), F.max("gap").alias("gap"),
+                 F.sum("total_cost").alias("revenue")))
+    day_before = F.lag("last").over(Window.partitionBy("phone_number").orderBy("day"))
+    numbers = (days.withColumn("night", F.col("first") - day_before).groupBy("phone_number")
+               .agg(F.min("first").alias("first_call"), F.max("last").alias("last_call"),
+                    F.greatest(F.max("gap"), F.max("night")).alias("longest_gap"), F.sum("revenue").alias("revenue")))
+    newest = numbers.agg(F.max("last_call")).scalar()
+    active = current.where(F.col("contract_end_date").isNull()).select("phone_number")
+    whole_days = lambda interval: F.extract(F.lit("DAY"), interval).cast("int")
+    return (numbers.withColumn("silence", newest - F.col("last_call"))
+            .where("first_call < last_call and silence > longest_gap").join(active, "phone_number")
+            .select("phone_number", "last_call", whole_days(F.col("silence")).alias("silent_days"),
+                    whole_days(F.col("longest_gap")).alias("longest_gap_days"),
+                    F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+            .orderBy(F.col("silent_days").desc(), "phone_number"))
+
+
 # ---------------------------------------------------------------- churn rates
 
 PERIOD_FIRST = dt.date(2021, 1, 1)
@@ -434,8 +500,11 @@ def _active_months(cust: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     hi = F.when(end.isNull(), F.lit(last)).otherwise(
         F.least(F.lit(last), F.trunc(F.date_sub(end, 1), "month")))
     months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array())
-    return cust.select("plan_id", end.alias("_end"), F.explode(months).alias("month")).select(
+    start = F.col("contract_start_date")
+    active = cust.select("plan_id", start, end.alias("_end"), F.explode(months).alias("month"))
+    return active.select(
         "month", "plan_id",
+        ((F.year("month") - F.year(start)) * 12 + F.month("month") - F.month(start)).alias("tenure_months"),
         F.when(F.trunc("_end", "month") == F.add_months("month", 1), 1).otherwise(0).alias("_cancels"))
 
 
@@ -462,6 +531,21 @@ def churn_rate_by_plan(cust: DataFrame, first: dt.date = PERIOD_FIRST, last: dt.
     return _rate(counted).orderBy("month", F.col("plan_id").asc_nulls_last())
 
 
+def retention_curve(cust: DataFrame, first: dt.date = PERIOD_FIRST, last: dt.date = PERIOD_LAST) -> DataFrame:
+    """Per plan, the share of contracts still running after each number of months.
+
+    Every month of a contract in the period counts at the age it had then, so
+    long-running contracts need no long history.  The share is the product of
+    the monthly rates of staying up to that age.
+    """
+    counted = _active_months(cust, first, last).groupBy("plan_id", "tenure_months").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("_cancels").cast("long").alias("cancelling"))
+    # one row per plan and age in months, so a plan's window is short
+    so_far = Window.partitionBy("plan_id").orderBy("tenure_months")
+    return (counted.withColumn("survival", F.product(1 - F.col("cancelling") / F.col("active")).over(so_far))
+            .orderBy(F.col("plan_id").asc_nulls_last(), "tenure_months"))
+
+
 def _month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     out, y, m = [], first.year, first.month
     while (y, m) <= (last.year, last.month):

@@ -57,6 +57,9 @@ CASES = {
     "cancellations_by_date": S.CANCELLATIONS_BY_DATE,
     "monthly_churn_rate": S.MONTHLY_CHURN_RATE,
     "churn_rate_by_plan": S.CHURN_RATE_BY_PLAN,
+    "retention_curve": S.RETENTION_CURVE,
+    "revenue_bridge": S.REVENUE_BRIDGE,
+    "unusual_silence": S.UNUSUAL_SILENCE,
     "customer_360": S.CUSTOMER_360,
     "calls_by_customer": S.CALLS_BY_CUSTOMER,
     "calls_by_customer_in_month": S.CALLS_BY_CUSTOMER_IN_MONTH,

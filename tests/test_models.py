@@ -3,6 +3,7 @@ categories, and scores identically after save and load."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -91,25 +92,38 @@ def test_fits_any_training_set(spark, algorithm):
     assert all(r.churn_probability < 0.5 for r in scored)
 
 
-def test_latest_month_scores_use_the_best_model(spark, sf0001):
+def test_best_model_finds_leavers(spark):
     from dialbook.plans import churn as C
-    from dialbook.plans import warehouse as W
-    samples = C.prepare(spark, sf0001)
-    _, comparison = C.compare_models(samples)
-    rows = comparison.collect()
-    best = C.best_model(samples, comparison)
-    assert max(r["accuracy"] for r in rows) == next(
-        r["accuracy"] for r in rows if (r["algorithm"], r["training_set"]) == (best.algorithm, best.training_set))
-    raw = W.RawTables.load(spark, sf0001)
-    scores = C.latest_month_scores(samples, best, C.newest_call_month(raw))
-    newest = max(raw.calls.agg(F.max("call_time")).first()[0],
-                 raw.voicemails.agg(F.max("call_time")).first()[0],
-                 raw.customer_service.agg(F.max("call_time")).first()[0])
-    latest = newest.month
-    expected = samples.cases.where(F.col("month_num") == latest).select("phone_number").distinct().count()
-    got = scores.collect()
-    assert len(got) == expected == len({r["phone_number"] for r in got})
-    assert all(r["month_num"] == latest and 0.0 <= r["churn_probability"] <= 1.0 for r in got)
+    samples = C.Samples("", *[None] * 6, models={("naive_bayes", "full"): "finds none", ("naive_bayes", "balanced"): "finds most"})
+    comparison = spark.createDataFrame(
+        [("naive_bayes", "full", 0.9, 0, 0, 90, 10), ("naive_bayes", "balanced", 0.85, 8, 13, 77, 2)],
+        "algorithm string, training_set string, accuracy double, true_positive long, false_positive long, "
+        "true_negative long, false_negative long")
+    assert C.best_model(samples, comparison) == "finds most"
+
+
+def test_open_contract_months(spark):
+    from dialbook.plans import features as FE
+    cust = spark.createDataFrame(
+        [("left in March, called in April", "2021-03-15"), ("silent", None), ("leaves in May", "2021-05-10"),
+         ("left on the last day", "2021-04-30")], "phone_number string, contract_end_date string").selectExpr(
+        "*", "1 plan_id", "'A' nrs", "'North' county", "date'1980-01-01' dob", "date'2015-01-01' contract_start_date")
+    fact = spark.sql("""SELECT * FROM VALUES
+        ('left in March, called in April', timestamp_ntz'2021-04-03 10:00:00', 1, 2.00BD),
+        ('leaves in May', timestamp_ntz'2021-04-30 23:59:59', 4, 3.00BD),
+        ('leaves in May', timestamp_ntz'2021-05-01 00:00:00', 4, 5.00BD) AS t(phone_number, call_time, call_type, total_cost)""")
+    cases = FE.open_contract_months(fact, cust, fact.limit(0), [dt.date(2021, 4, 1)]).collect()
+    got = {r.phone_number: (r.total_calls, float(r.cost_per_month), r.made_roaming, r.churned) for r in cases}
+    assert got == {"silent": (0, 0.0, 0, 0), "leaves in May": (1, 3.0, 1, 1)}
+
+
+def test_churn_scores_cover_open_contracts(spark, sf0001):
+    from dialbook import jobs
+    scores = jobs.customer_churn_scores(spark, sf0001).collect()
+    customers = jobs.customers_dedup(spark, sf0001).where(
+        "(contract_end_date is null or contract_end_date > '2021-04-30') and contract_start_date <= '2021-04-30'")
+    assert sorted(r.phone_number for r in scores) == sorted(r.phone_number for r in customers.collect())
+    assert all(r.case_month == dt.date(2021, 4, 1) and 0 <= r.churn_probability <= 1 for r in scores)
 
 
 def test_concurrent_fits_equal_one_at_a_time(spark, sf0001):
