@@ -133,6 +133,12 @@ def best_model(s: Samples, comparison: DataFrame) -> M.TrainedModel:
     return s.models[(best["algorithm"], best["training_set"])]
 
 
+def months_up_to(newest: dt.date, count: int) -> list[dt.date]:
+    """First days of the ``count`` calendar months that end with the one of ``newest``."""
+    last = newest.year * 12 + newest.month - 1
+    return [dt.date(m // 12, m % 12 + 1, 1) for m in range(last - count + 1, last + 1)]
+
+
 def churn_scores(fact: DataFrame, cust: DataFrame, customer_service: DataFrame, history: int = HISTORY) -> DataFrame:
     """Probability of leaving next month for every customer whose contract is open at the end of the newest month.
 
@@ -145,8 +151,7 @@ def churn_scores(fact: DataFrame, cust: DataFrame, customer_service: DataFrame,
     newest = fact.agg(F.max("call_time").alias("t")).first()["t"]
     if newest is None:
         raise ValueError("the fact table has no dated call to learn from")
-    count = newest.year * 12 + newest.month - 1
-    months = [dt.date(m // 12, m % 12 + 1, 1) for m in range(count - history, count + 1)]
+    months = months_up_to(newest, history + 1)
     cases = table_materialize(FE.open_contract_months(fact, cust, customer_service, months),
                               run_folder(spark, "open-contracts"))
     samples = prepare(spark, cases=cases.where(F.col("case_month") < months[-1]))

@@ -308,13 +308,10 @@ def test_salted_join_spreads_null_keys(spark):
     assert out.where(F.col("k") == "a").select("v").distinct().collect()[0]["v"] == 1
 
 
-def test_newest_call_month_is_by_time_not_month_number(spark):
-    from dialbook.plans.churn import newest_call_month
-    calls = _calls(spark, [_call("1", T(2020, 12, 30, 10)), _call("2", T(2021, 4, 2, 10))])
-    vm = spark.createDataFrame([], schemas.RAW["voicemails"])
-    cs = spark.createDataFrame([], schemas.RAW["customer_service"])
-    raw = W.RawTables(calls=calls, voicemails=vm, customer_service=cs)
-    assert spark.range(1).select(newest_call_month(raw).alias("m")).first()["m"] == 4
+def test_months_up_to_cross_the_new_year():
+    from dialbook.plans.churn import months_up_to
+    assert months_up_to(dt.datetime(2021, 1, 31, 23), 3) == [
+        dt.date(2020, 11, 1), dt.date(2020, 12, 1), dt.date(2021, 1, 1)]
 
 
 def test_hot_keys_are_split_down_to_an_even_share(spark):
