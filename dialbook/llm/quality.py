@@ -171,9 +171,9 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
         yield pd.DataFrame({"name": list(network.weights), "shape": [w.shape for w in network.weights.values()],
                             "weights": [w.ravel() for w in network.weights.values()]})
 
-    # the sample is bounded, so one task holds it
+    # the sample is bounded, so one task holds it; the shuffle keeps the scan of all documents parallel
     layers = (documents.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-              .mapInPandas(spread, "doc_id long, quality int, chunks binary").coalesce(1)
+              .mapInPandas(spread, "doc_id long, quality int, chunks binary").repartition(1)
               .mapInPandas(train, "name string, shape array<int>, weights array<float>").collect())
     return ByteNetwork({r["name"]: np.array(r["weights"], np.float32).reshape(r["shape"]) for r in layers})
 
