@@ -77,8 +77,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens in each document under the public vocabulary in TOKENIZER_DIR."""
-    vocabulary = token_counts.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary)
+    model = token_counts.read_model(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return token_counts.count_tokens(table(spark, folder, "documents"), model)
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

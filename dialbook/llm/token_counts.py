@@ -1,114 +1,38 @@
-"""Token counts of texts under a unigram vocabulary, without building the tokens.
+"""Token counts of texts under a SentencePiece model.
 
-An Aho-Corasick automaton finds every vocabulary piece that ends at each
-character; a Viterbi pass keeps only the best score and its number of pieces.
-White space is written as in SentencePiece: one mark before the text and one for
-each space.  Scores add up in double precision.  No piece continues past the start of a new word, so words are
-segmented one by one and the counts of repeated words are remembered.
+The tokenizer itself splits each whole text, by the rules that its file states: the
+merges of a BPE model or the probabilities of a unigram model, with the file's own
+normalisation and its treatment of characters that have no piece.  Only the counts
+leave a task.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
-import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
-
-SPACE = "▁"
-# Score of a character without a piece, below the lowest score of the vocabulary.
-UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 500_000
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Pieces with their scores, and the score of a character that has no piece.
-
-    Such a character costs one token per UTF-8 byte.
-    """
-
-    scores: dict[str, float]
-    unknown: float
-
-    @classmethod
-    def load(cls, path: str) -> "Vocabulary":
-        """Read a SentencePiece model file, which must hold all byte pieces.
-
-        Pieces that the model's maker defined by hand are preferred to learned ones: they
-        score as much as the best learned piece for each of their bytes, less a tenth.
-        """
-        from sentencepiece import sentencepiece_model_pb2 as format_of
-        model = format_of.ModelProto()
-        with open(path, "rb") as file:
-            model.ParseFromString(file.read())
-        kind = format_of.ModelProto.SentencePiece
-        if sum(p.type == kind.BYTE for p in model.pieces) != 256:
-            raise ValueError(f"{path} has no byte pieces for unknown characters")
-        learned = {p.piece: p.score for p in model.pieces if p.type == kind.NORMAL}
-        best = max(learned.values())
-        defined = {p.piece: len(p.piece.encode()) * best - 0.1 for p in model.pieces if p.type == kind.USER_DEFINED}
-        return cls(learned | defined, min(learned.values()) - UNKNOWN_PENALTY)
+from sentencepiece import SentencePieceProcessor
 
 
 class TokenCounter:
-    def __init__(self, vocabulary: Vocabulary):
-        self.pieces = ahocorasick.Automaton()
-        for piece, score in vocabulary.scores.items():
-            self.pieces.add_word(piece, (len(piece), score))
-        self.pieces.make_automaton()
-        self.known = {p for p in vocabulary.scores if len(p) == 1}
-        self.unknown = vocabulary.unknown
-        crosses = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in vocabulary.scores)
-        self.words = re.compile(r"(?s).+" if crosses else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.remembered: dict[str, int] = {}
+    """Counts tokens under a model given as the content of its file."""
 
-    def segment(self, word: str) -> int:
-        """Number of pieces on the best path.
+    def __init__(self, model: bytes):
+        self.tokenizer = SentencePieceProcessor(model_proto=model)
 
-        Of paths with equal scores the one whose last piece starts first wins, at
-        every character, as in the tokenizer's own search.
-        """
-        best, tokens = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
-        last, filled = [0] * (len(word) + 1), 0
-        for end, (length, score) in self.pieces.iter(word):
-            if end > filled:
-                self.step_over_unknown(word, filled, end, best, tokens)
-            filled = end
-            total = best[end + 1 - length] + score
-            if total > best[end + 1] or total == best[end + 1] and length > last[end + 1]:
-                best[end + 1], tokens[end + 1] = total, tokens[end + 1 - length] + 1
-                last[end + 1] = length
-        self.step_over_unknown(word, filled, len(word), best, tokens)
-        return tokens[-1]
+    def count(self, text: str | None) -> int:
+        return len(self.tokenizer.encode(text)) if text else 0
 
-    def step_over_unknown(self, word: str, start: int, end: int, best: list, tokens: list) -> None:
-        """Let characters without a piece of their own stand as bytes, where that scores better."""
-        for at in range(start, end):
-            if word[at] not in self.known and best[at] + self.unknown > best[at + 1]:
-                best[at + 1] = best[at] + self.unknown
-                tokens[at + 1] = tokens[at] + len(word[at].encode("utf-8", "surrogatepass"))
 
-    def count(self, text: str | None) -> int:
-        if not text:
-            return 0
-        total = 0
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-            tokens = self.remembered.get(word)
-            if tokens is None:
-                if len(self.remembered) >= REMEMBERED_WORDS:
-                    self.remembered.clear()
-                tokens = self.remembered[word] = self.segment(word)
-            total += tokens
-        return total
+def read_model(path: str) -> bytes:
+    with open(path, "rb") as file:
+        return file.read()
 
 
-def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def count_tokens(documents: DataFrame, model: bytes) -> DataFrame:
     """doc_id and the number of tokens of its whole text, for every row; null and empty texts have 0."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = TokenCounter(shared.value)
