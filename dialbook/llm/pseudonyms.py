@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
-    "key": r"(?<![\p{L}\p{N}])[0-9a-f]{32,64}(?![\p{L}\p{N}])",
+    "key": r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<!\d)(?<!\d-)\d{4}-\d{2}-\d{2}(?!-?\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .\-]?)?\(\d{2,4}\)[ .\-]?\d{3,4}[ .\-]?\d{3,4}(?!\d)"
@@ -23,7 +23,10 @@ PATTERNS = {
     "card": r"(?<!\d)\d(?:[ \-]?\d){12,18}(?!\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-DIGITS, LOWER, UPPER, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
+DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# SQL for the characters that may take the place of a character ``c``
+LIKE_C = f"case when c rlike '[0-9]' then '{DIGITS}' when c rlike '[a-z]' then '{LOWER}' else '{UPPER}' end"
+HEX_LIKE_C = f"case when c rlike '[0-9]' then '{DIGITS}' when c rlike '[a-f]' then 'abcdef' else 'ABCDEF' end"
 ROUNDS = 8
 # Dates from 1900 to 2099: 73049 days, split into two factors for the two halves.
 FIRST_DAY, DAY_FACTORS = "1900-01-01", (17, 4297)
@@ -44,10 +47,12 @@ def feistel(values: str, sizes: str, key: str) -> str:
 
     The two halves take turns: one is shifted by a keyed hash of the other, each
     entry modulo its own size, which any holder of the key can subtract again.
+    Of long arrays the other half is hashed once, not anew for each entry.
     """
     def shifted(part: str, first: str, other: str) -> str:
         number = "cast(conv(substring(sha2(concat_ws('|', seed, at), 256), 1, 12), 16, 10) as bigint)"
-        return let("seed", f"concat_ws('|', {quoted(key)}, turn, array_join(cast({other} as array<string>), ','))",
+        seed = f"concat_ws('|', {quoted(key)}, turn, array_join(cast({other} as array<string>), ','))"
+        return let("seed", f"if(size(given.v) > 64, sha2({seed}, 256), {seed})",
                    f"transform({part}, (value, at) -> cast(pmod(value + {number}, given.s[{first} + at]) as int))")
 
     halves = "struct<l:array<int>,r:array<int>>"
@@ -60,19 +65,33 @@ def feistel(values: str, sizes: str, key: str) -> str:
                let("half", "cast(size(given.v) div 2 as int)", rounds))
 
 
-def permuted(text: str, key: str, hexadecimal: bool = False) -> str:
+def permuted_symbols(symbols: str, key: str, alphabet: str) -> str:
+    """SQL that permutes an array of characters, each within the alphabet that ``alphabet`` gives for it."""
+    new = feistel(f"transform({symbols}, c -> instr({alphabet}, c) - 1)",
+                  f"transform({symbols}, c -> length({alphabet}))", key)
+    return f"zip_with({symbols}, {new}, (c, v) -> substring({alphabet}, v + 1, 1))"
+
+
+def permuted(text: str, key: str) -> str:
     """SQL that permutes the ASCII digits and letters of a short text; all else keeps its place."""
     symbol = "rlike '[0-9A-Za-z]'"
-    alphabet = quoted(HEX) if hexadecimal else (
-        f"case when c rlike '[0-9]' then '{DIGITS}' when c rlike '[a-z]' then '{LOWER}' else '{UPPER}' end")
-    new = feistel(f"transform(symbols, c -> instr({alphabet}, c) - 1)",
-                  f"transform(symbols, c -> length({alphabet}))", key)
-    new = f"zip_with(symbols, {new}, (c, v) -> substring({alphabet}, v + 1, 1))"
     # the n-th symbol of the text takes the n-th permuted one
     put_back = (f"array_join(transform(chars, (c, at) -> if(c {symbol}, "
                 f"new[size(filter(slice(chars, 1, at + 1), d -> d {symbol})) - 1], c)), '')")
     return let("chars", f"split({text}, '')",
-               let("symbols", f"filter(chars, c -> c {symbol})", let("new", new, put_back)))
+               let("symbols", f"filter(chars, c -> c {symbol})",
+                   let("new", permuted_symbols("symbols", key, LIKE_C), put_back)))
+
+
+def permuted_hex(text: str, key: str) -> str:
+    """SQL that permutes hexadecimal digits of any number and keeps their case.
+
+    A number has the same pseudonym in upper and in lower case.  Where both cases
+    are mixed, letters stay letters, so that each keeps its case.
+    """
+    digits = f"case when {text} = lower({text}) then '{DIGITS}abcdef' when {text} = upper({text}) then '{DIGITS}ABCDEF' end"
+    return let("digits", digits, let("symbols", f"split({text}, '')", "array_join({}, '')".format(
+        permuted_symbols("symbols", key, f"coalesce(digits, {HEX_LIKE_C})"))))
 
 
 def luhn_sum(digits: str) -> str:
@@ -106,7 +125,7 @@ def pseudonym(key: str) -> str:
     card = let("body", permuted("substring(m, 1, length(m) - 1)", key), f"concat(body, pmod(-{check}, 10))")
     return f"""case
         when contains(m, '@') then {email}
-        when {is_a('key')} then {permuted('m', key, hexadecimal=True)}
+        when {is_a('key')} then {permuted_hex('m', key)}
         when {is_a('ip')} then {ip}
         when {is_a('date')} then {date}
         when {is_a('phone')} then if(length({digits}) between 8 and 15, {phone}, m)

@@ -37,6 +37,19 @@ def test_values_keep_their_format_and_stay_linked(documents):
             assert re.fullmatch("[0-9a-f]{40}", new[1])
 
 
+def test_access_keys_of_any_case_and_length(documents):
+    key = VALUES["key"]
+    mixed = key[:20].upper() + key[20:]
+    texts = [f'token = "{key}"', f'TOKEN = "{key.upper()}"', mixed, key * 2, key.upper() * 500, key[:31]]
+    got = sorted(pseudonymise(documents(list(enumerate(texts))), "k").collect(), key=lambda r: r.doc_id)
+    assert [r.replaced for r in got] == [1, 1, 1, 1, 1, 0]
+    assert got[1].text == got[0].text.upper() != texts[1]
+    for row, text, digits in zip(got[2:5], texts[2:5], ("0-9A-Fa-f", "0-9a-f", "0-9A-F")):
+        assert row.text != text and re.fullmatch(f"[{digits}]{{{len(text)}}}", row.text)
+    assert re.sub(r"\d", "9", re.sub("[a-f]", "a", re.sub("[A-F]", "A", got[2].text))) == re.sub(
+        r"\d", "9", re.sub("[a-f]", "a", re.sub("[A-F]", "A", mixed)))
+
+
 def test_different_values_get_different_pseudonyms(documents):
     days = [(i, date.fromordinal(710000 + i).isoformat()) for i in range(2000)]
     got = pseudonymise(documents(days), "k").collect()
