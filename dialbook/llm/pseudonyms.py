@@ -6,6 +6,13 @@ Feistel permutation of their own format: digits become digits, letters letters,
 a card stays a valid card and a date a valid date.  The permutation depends only
 on the key and the value, so equal values stay linked across documents, and the
 holder of the key can undo it.
+
+Dates are found as 1999-12-31, 31.12.1999, 31-12-1999, 12/31/1999 and 31/12/1999,
+with or without leading zeros where the year comes last.  Telephone numbers are
+found with a country code (+1 202 555 0143), with an area code in parentheses,
+as 202-555-0143, and with a leading zero (0171-555-0143); blanks, dots and hyphens
+may separate their groups.  Dates with names of months or years of two digits and
+telephone numbers without separators are not found.
 """
 
 from __future__ import annotations
@@ -18,8 +25,11 @@ PATTERNS = {
     "key": r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<!\d)(?<!\d-)\d{4}-\d{2}-\d{2}(?!-?\d)",
+    "written_date": r"(?<!\d)(?<!\d[./\-])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?![./\-]?\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .\-]?)?\(\d{2,4}\)[ .\-]?\d{3,4}[ .\-]?\d{3,4}(?!\d)"
-             r"|\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)",
+             r"|\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)"
+             r"|(?<!\d)(?<!\d[ .\-])(?:\d{3}[ .\-]\d{3}[ .\-]\d{4}|0\d{1,4}[ .\-]\d{3,4}[ .\-]?\d{3,4})"
+             r"(?![ .\-]?\d)",
     "card": r"(?<!\d)\d(?:[ \-]?\d){12,18}(?!\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -100,12 +110,33 @@ def luhn_sum(digits: str) -> str:
             "2 * cast(d as int) - if(d > '4', 9, 0))), 0, (a, b) -> a + b)")
 
 
+def written_date_pseudonym(moved: str, days: int) -> str:
+    """SQL for the pseudonym of a match ``m`` that is a date with the year last.
+
+    ``moved`` is SQL for the date that takes the place of day number ``day``.  With
+    slashes the month is read first, otherwise the day.  A date that is valid only the
+    other way round moves on until its day is above 12, so that it is read the same
+    way again.
+    """
+    usual, other = (f"if(contains(m, '/'), '{a}', '{b}')" for a, b in (("M/d/y", "d/M/y"), ("d/M/y", "M/d/y")))
+    number = lambda order: f"datediff(try_to_date(translate(m, '.-', '//'), {order}), date'{FIRST_DAY}')"
+    again = let("day", f"datediff(d, date'{FIRST_DAY}')", moved)
+    new = f"aggregate(sequence(1, 64), {moved}, (d, turn) -> if(swapped and day(d) <= 12, {again}, d))"
+    zeros = "if(m rlike '^[0-9]{2}.[0-9]{2}.', 'dd/MM/yyyy', 'd/M/yyyy')"
+    order = f"if(contains(m, '/') = swapped, {zeros}, translate({zeros}, 'dM', 'Md'))"
+    text = f"translate(date_format({new}, {order}), '/', regexp_extract(m, '[./-]', 0))"
+    return let("swapped", f"{number(usual)} is null",
+               let("day", f"if(swapped, {number(other)}, {number(usual)})", f"if(day between 0 and {days - 1}, {text}, m)"))
+
+
 def pseudonym(key: str) -> str:
     """SQL for the pseudonym of a match ``m``, or the match itself if it fails validation.
 
     Valid are: octets up to 255, calendar dates from 1900 to 2099, telephone
     numbers of 8 to 15 digits, cards that pass the Luhn check.  An email address
-    keeps its domain and a telephone number its country code.
+    keeps its domain and a telephone number its country code or, without one, a
+    digit that it starts with.  A day has the same pseudonym in every notation that
+    can tell day from month.
     """
     is_a = lambda kind: f"m rlike {quoted(f'^(?:{PATTERNS[kind]})$')}"
     low, high = DAY_FACTORS
@@ -114,11 +145,12 @@ def pseudonym(key: str) -> str:
              f"if(exists(octets, o -> o > 255), m, "
              f"array_join(cast({feistel('octets', 'array(256, 256, 256, 256)', key)} as array<string>), '.'))")
     moved = let("pair", feistel(f"array(cast(day div {high} as int), day % {high})", f"array({low}, {high})", key),
-                f"cast(date_add(date'{FIRST_DAY}', pair[0] * {high} + pair[1]) as string)")
+                f"date_add(date'{FIRST_DAY}', pair[0] * {high} + pair[1])")
     date = let("day", f"datediff(try_to_date(m, 'yyyy-MM-dd'), date'{FIRST_DAY}')",
-               f"if(day between 0 and {low * high - 1}, {moved}, m)")
+               f"if(day between 0 and {low * high - 1}, cast({moved} as string), m)")
+    written_date = written_date_pseudonym(moved, low * high)
     digits = "regexp_replace(m, '[^0-9]', '')"
-    country = quoted(r"^(\+\d{1,3}(?=[ .\-(]))?")
+    country = quoted(r"^(\+\d{1,3}(?=[ .\-(])|\d)?")
     phone = let("country", f"regexp_extract(m, {country}, 1)",
                 f"concat(country, {permuted('substring(m, length(country) + 1)', key)})")
     check = luhn_sum("concat(regexp_replace(body, '[^0-9]', ''), '0')")
@@ -128,6 +160,7 @@ def pseudonym(key: str) -> str:
         when {is_a('key')} then {permuted_hex('m', key)}
         when {is_a('ip')} then {ip}
         when {is_a('date')} then {date}
+        when {is_a('written_date')} then {written_date}
         when {is_a('phone')} then if(length({digits}) between 8 and 15, {phone}, m)
         when {luhn_sum(digits)} % 10 = 0 then {card}
         else m end"""

@@ -1,7 +1,7 @@
 """Pseudonyms of personal data; every value here is made up for the test."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 from dialbook.llm.pseudonyms import pseudonymise
 
@@ -50,6 +50,27 @@ def test_access_keys_of_any_case_and_length(documents):
         r"\d", "9", re.sub("[a-f]", "a", re.sub("[A-F]", "A", mixed)))
 
 
+def test_dates_with_the_year_last(documents):
+    notations = ["%Y-%m-%d", "%d.%m.%Y", "%d-%m-%Y", "%m/%d/%Y", "%d/%m/%Y", "%m.%d.%Y"]
+    days = [date(1999, 12, 31), date(1984, 2, 29), date(2021, 7, 13)]
+    texts = [d.strftime(n) for d in days for n in notations]
+    got = [r.text for r in sorted(pseudonymise(documents(list(enumerate(texts))), "k").collect(), key=lambda r: r.doc_id)]
+    new = [datetime.strptime(t, notations[i % 6]).date() for i, t in enumerate(got)]
+    for at, day in zip(range(0, len(new), 6), days):
+        assert new[at] != day and new[at:at + 4] == [new[at]] * 4
+        assert new[at + 4] == new[at + 5] != day and new[at + 4].day > 12
+    few = pseudonymise(documents([(1, "on 1.2.1999, 3/4/2001.")]), "k").collect()[0]
+    assert few.replaced == 2 and re.fullmatch(r"on \d+\.\d+\.\d{4}, \d+/\d+/\d{4}\.", few.text)
+
+
+def test_national_telephone_numbers(documents):
+    texts = ["202-555-0143", "202.555.0143", "call 202 555 0143.", "0171-555-0143", "01 100 2000", "030 5550143"]
+    got = sorted(pseudonymise(documents(list(enumerate(texts))), "k").collect(), key=lambda r: r.doc_id)
+    for row, text in zip(got, texts):
+        assert row.replaced == 1 and row.text != text and re.sub(r"\d", "9", row.text) == re.sub(r"\d", "9", text)
+        assert re.search(r"\d", row.text)[0] == re.search(r"\d", text)[0]
+
+
 def test_different_values_get_different_pseudonyms(documents):
     days = [(i, date.fromordinal(710000 + i).isoformat()) for i in range(2000)]
     got = pseudonymise(documents(days), "k").collect()
@@ -57,6 +78,7 @@ def test_different_values_get_different_pseudonyms(documents):
 
 
 def test_clean_null_and_invalid_texts_stay(documents):
-    texts = [None, "", "no data", "4539 1488 0343 6468", "999.1.1.1", "2021-02-30", "version 1.2.3", "a@b", "1234567"]
+    texts = [None, "", "no data", "4539 1488 0343 6468", "999.1.1.1", "2021-02-30", "version 1.2.3", "a@b", "1234567",
+             "31.31.1999", "12/31/2199", "1.12.1999.4", "12-555-0143"]
     got = pseudonymise(documents(list(enumerate(texts))), "k").collect()
     assert [(r.text, r.replaced) for r in sorted(got, key=lambda r: r.doc_id)] == [(t, 0) for t in texts]
