@@ -38,8 +38,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its shard and its position there."""
-    return resharding.reshard(docs, queries.SHARDS).select(*docs.columns, "shard", "slot")
+    """Every document with its shard and its position there, from files written by shard."""
+    placed = resharding.reshard(docs, queries.SHARDS).select(*docs.columns, "old_shard", "shard", "slot")
+    return resharding.rewritten_shards(placed, run_folder(spark, "corpus-shards")).drop("old_shard")
 
 
 STAGES = [
@@ -52,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is written and read again."""
+    """Apply all stages to the documents table; each result is written and read again.
+
+    The last stage writes its shards itself.
+    """
     docs = queries.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = table_materialize(stage(spark, docs, sf_dir), run_folder(spark, f"corpus-{name.replace(' ', '-')}"))
-    return docs
+    return last(spark, docs, sf_dir)

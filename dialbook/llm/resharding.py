@@ -117,3 +117,15 @@ def rewrite_changed(resharded: DataFrame, folder: str) -> DataFrame:
     (resharded.join(F.broadcast(changed), "shard", "left_semi").repartitionByRange("shard", "slot")
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder))
     return state
+
+
+def rewritten_shards(resharded: DataFrame, folder: str) -> DataFrame:
+    """Rewrite the changed shards into ``folder`` and return the documents of all shards.
+
+    Those of changed shards are read from ``folder``, where each shard has a sub-folder
+    in the order of its slots, and those of unchanged shards from where they are.
+    """
+    state = rewrite_changed(resharded, folder)
+    unchanged = [r.shard for r in state.where("not rewritten").collect()]
+    written = resharded.sparkSession.read.schema(resharded.schema).parquet(folder).select(resharded.columns)
+    return written.unionByName(resharded.where(F.col("shard").isin(unchanged))) if unchanged else written

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from dialbook.llm.resharding import cheapest_flow, reshard, rewrite_changed
+from dialbook.llm.resharding import cheapest_flow, reshard, rewrite_changed, rewritten_shards
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,14 @@ def test_rewrites_only_changed_shards(spark, documents, tmp_path):
     assert state == {0: False, 1: False, 2: True, 3: True}
     written = spark.read.parquet(str(tmp_path / "new"))
     assert written.count() == 200 and {r.shard for r in written.select("shard").distinct().collect()} == {2, 3}
+    everything = rewritten_shards(placed, str(tmp_path / "all"))
+    assert everything.columns == placed.columns
+    assert sorted(map(str, everything.collect())) == sorted(map(str, placed.collect()))
+
+
+def test_unchanged_shards_need_no_files(documents, tmp_path):
+    placed = reshard(documents([(i, "x", None, "ab"[i % 2]) for i in range(20)]), 2, F.col("source"))
+    assert rewritten_shards(placed, str(tmp_path / "none")).count() == 20
 
 
 def test_no_documents(documents):
