@@ -1,9 +1,9 @@
-"""Similarity join of documents on word n-grams, by a MinHash LSH forest.
+"""Similarity join of documents on word n-grams, by MinHash signatures in bands.
 
 Texts with the same words are joined first and represented by one of them.  A
 signature of one-byte minima is cut into trees; in each tree, texts that share a
-long enough prefix meet.  The prefix starts at full length and is shortened until
-pairs at the threshold meet with the target recall.  Signatures of texts that
+prefix meet.  The prefix has one length for all texts, the longest at which pairs at
+the threshold meet with the target recall.  Signatures of texts that
 meet are compared, which leaves groups of probably similar texts, and within a
 group every pair is verified on its exact n-gram sets.  Large groups are compared
 in pairs of blocks, and only sums leave a task, never the pairs.
