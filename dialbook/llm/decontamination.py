@@ -4,6 +4,7 @@ A passage within e edits of a test item leaves at least one of any e + 1 pieces
 of the item untouched.  So each item is cut into that many pieces, an
 Aho-Corasick automaton finds exact piece hits in the whole text, and around each
 hit Myers' bit-parallel algorithm measures the edit distance to the full item.
+Short items must occur exactly, as whole words.
 """
 
 from __future__ import annotations
@@ -17,8 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-# Edits allowed per character of an item, and the shortest item that is searched for.
-ERROR_RATE, SHORTEST = 0.05, 24
+# Edits allowed per character of an item, and the length from which an item may have any.
+ERROR_RATE, EDITABLE = 0.05, 24
+# The shortest item that is searched for, in letters of an alphabet.  A character that
+# stands for a syllable or a word counts as two.
+SHORTEST = 12
+KANA_AND_IDEOGRAPHS = "\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+SYLLABLES = re.compile(f"[{KANA_AND_IDEOGRAPHS}\uac00-\ud7af]")
+# Scripts without blanks between words, also Thai, Lao, Burmese and Khmer.
+UNSPACED = re.compile(f"[{KANA_AND_IDEOGRAPHS}\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]")
 # Characters of test items that one automaton holds; more items make more automata.
 BLOCK_CHARS = 8_000_000
 MATCHES = "array<struct<item_id:long,distance:int>>"
@@ -29,6 +37,17 @@ def plain(text: str | None) -> str:
     return " ".join(re.findall(r"[^\W_]+", text.lower())) if text else ""
 
 
+def tells_a_passage(item: str) -> bool:
+    """Whether a plain item is long enough, in its script, to be more than a common phrase."""
+    return len(item) + len(SYLLABLES.findall(item)) >= SHORTEST
+
+
+def between_words(text: str, at: int) -> bool:
+    """Whether a word may end or begin before this position of a plain text."""
+    around = text[max(0, at - 1):at + 1]
+    return at in (0, len(text)) or " " in around or bool(UNSPACED.search(around))
+
+
 def edit_distance(item: str, text: str, limit: int) -> int | None:
     """Least edits that turn ``item`` into some substring of ``text``, or None above ``limit``."""
     places: dict[str, int] = {}
@@ -51,7 +70,8 @@ def edit_distance(item: str, text: str, limit: int) -> int | None:
 
 class PassageFinder:
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item, text, int(len(text) * error_rate)) for item, text in items]
+        self.items = [(item, text, int(len(text) * error_rate) if len(text) >= EDITABLE else 0)
+                      for item, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
@@ -72,6 +92,8 @@ class PassageFinder:
                 # hits of several pieces of one passage ask for the same stretch
                 if found.get(item) == 0 or abs(start - seen.get(number, -len(text) - edits - 1)) <= edits // 2:
                     continue
+                if len(wanted) < EDITABLE and not (between_words(text, start) and between_words(text, end + 1)):
+                    continue
                 seen[number] = start
                 stretch = text[max(0, start - 2 * edits):start + len(wanted) + 2 * edits]
                 distance = edit_distance(wanted, stretch, edits)
@@ -84,9 +106,10 @@ def passage_finders(benchmark: DataFrame, text: Column, error_rate: float = ERRO
                     block_chars: int = BLOCK_CHARS) -> Iterator[Column]:
     """Columns that list the test items found in ``text``, one for each block of items.
 
-    ``benchmark`` has item_id and text.  Items of fewer than SHORTEST letters, digits
-    and blanks are too common to tell and take no part, nor do null ones.  Equal
-    items are all reported.
+    ``benchmark`` has item_id and text.  Items of fewer than EDITABLE letters, digits
+    and blanks are found without edits and as whole words only.  Those of fewer than
+    SHORTEST, where a character for a syllable or a word counts as two, are too common
+    to tell and take no part, nor do null ones.  Equal items are all reported.
     """
     context = benchmark.sparkSession.sparkContext
 
@@ -105,7 +128,7 @@ def passage_finders(benchmark: DataFrame, text: Column, error_rate: float = ERRO
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     for item, wanted in rows.toLocalIterator():
         wanted = plain(wanted)
-        if len(wanted) < SHORTEST:
+        if not tells_a_passage(wanted):
             continue
         if block and held + len(wanted) > block_chars:
             yield finder(block)

@@ -34,3 +34,13 @@ def test_finds_edited_passages_anywhere_and_leaves_clean_texts(spark, documents)
     assert got == [(1, 7, 0), (2, 7, 2), (2, 7, 2)]
     assert sorted(r.doc_id for r in without_passages(docs, benchmark).collect()) == [3, 4, 5, 6]
     assert find_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_found_exactly_and_as_whole_words(spark, documents):
+    items = [(1, "Who wrote Hamlet?"), (2, "谁写了红楼梦?"), (3, "红楼梦"), (4, "Who wrote Hamlet?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents([(1, "Quiz: who wrote  HAMLET"), (2, "Who wrote hamlets"), (3, "Who wrote Hamlett, who wrote Hamlet."),
+                      (4, "Who wrot Hamlet?"), (5, "请问谁写了红楼梦呢"), (6, "我喜欢红楼梦"), (7, "xwho wrote hamlet")])
+    got = sorted(map(tuple, find_passages(docs, benchmark).collect()))
+    assert got == [(1, 1, 0), (1, 4, 0), (3, 1, 0), (3, 4, 0), (5, 2, 0)]
+    assert sorted(r.doc_id for r in without_passages(docs, benchmark).collect()) == [2, 4, 6, 7]
