@@ -204,6 +204,43 @@ def verify(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.Da
             yield pd.concat(out)
 
 
+def probable_groups(met: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Groups (node, root) of texts connected by similar signatures.
+
+    Compared are texts (id, signature) that share a ``prefix`` in ``met`` (id, prefix);
+    at least this share of their signatures' bytes must agree.
+    """
+    crowded = met.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1")
+    blocks = in_blocks(met.join(crowded, "prefix"))
+    key = F.concat("prefix", F.encode(F.concat_ws(",", "low", "high"), "UTF-8"))
+    compared = (blocks.join(texts.select("id", "signature"), "id").select(key.alias("key"), "id", "signature")
+                .repartition("key").sortWithinPartitions("key")
+                .mapInPandas(partial(compare_signatures, least=least), "a long, b long"))
+    return components(compared)
+
+
+def compare_groups(documents: DataFrame, texts: DataFrame, probable: DataFrame, similarity: float) -> DataFrame:
+    """Compare the n-gram sets of all texts within each probable group.
+
+    ``documents`` has id and text, ``texts`` one row (id, copies) per distinct text.  Adds
+    class_id and the number of links to ``texts``; the copies of a text link to each other.
+    """
+    members = probable.select(F.col("root").alias("group"), F.col("node").alias("id")).unionByName(
+        probable.select(F.col("root").alias("group"), F.col("root").alias("id")).distinct())
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    members = members.join(sizes, "group").join(texts.select("id", "copies"), "id")
+    with_text = in_blocks(documents.join(members, "id"))
+    verified = with_text.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInPandas(
+        partial(verify, similarity=similarity), "id long, links long, root long")
+    verified = table_materialize(verified, run_folder(documents.sparkSession, "near-duplicates-links"))
+    classes = components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
+
+    summed = verified.groupBy("id").agg(F.sum("links").alias("links"))
+    return (texts.join(summed, "id", "left").join(classes.withColumnRenamed("node", "id"), "id", "left")
+            .withColumns({"class_id": F.coalesce("root", "id"),
+                          "links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1}).drop("root"))
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents (doc_id, text) whose word 5-gram sets have a Jaccard similarity of 0.8 or more.
 
@@ -229,29 +266,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     prefixes = F.array(*[F.concat(F.unhex(F.lit(f"{tree:02X}")), F.substring("signature", tree * DEPTH + 1, length))
                          for tree in range(TREES)])
     met = texts.select("id", F.explode(prefixes).alias("prefix"))
-    crowded = met.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = in_blocks(met.join(crowded, "prefix"))
-    key = F.concat("prefix", F.encode(F.concat_ws(",", "low", "high"), "UTF-8"))
-    compared = (blocks.join(texts.select("id", "signature"), "id").select(key.alias("key"), "id", "signature")
-                .repartition("key").sortWithinPartitions("key")
-                .mapInPandas(partial(compare_signatures, least=similarity - MARGIN), "a long, b long"))
-    probable = components(compared)
-
-    # exact comparison within each probable group
-    members = probable.select(F.col("root").alias("group"), F.col("node").alias("id")).unionByName(
-        probable.select(F.col("root").alias("group"), F.col("root").alias("id")).distinct())
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    members = members.join(sizes, "group").join(texts.select("id", "copies"), "id")
-    with_text = in_blocks(documents.join(members, "id"))
-    verified = keep(with_text.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
-                    .mapInPandas(partial(verify, similarity=similarity), "id long, links long, root long"), "links")
-    classes = components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
-
-    summed = verified.groupBy("id").agg(F.sum("links").alias("links"))
-    texts = (texts.select("words", "id", "copies").join(summed, "id", "left")
-             .join(classes.withColumnRenamed("node", "id"), "id", "left")
-             .select("words", F.col("id").alias("copy_of"), F.coalesce("root", "id").alias("class_id"),
-                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    probable = probable_groups(met, texts, similarity - MARGIN)
+    texts = compare_groups(documents, texts.select("words", "id", "copies"), probable, similarity).select(
+        "words", F.col("id").alias("copy_of"), "class_id", "links")
     return described.select("id", "words").join(texts, "words", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("copy_of", "id").alias("copy_of"), F.coalesce("links", F.lit(0)).alias("links"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.llm import (decontamination, language, mixing, near_duplicates, pseudonyms, quality, resharding,
-                          token_counts, url_rules, vector_search)
+                          source_divergence, token_counts, url_rules, vector_search)
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -103,3 +103,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = resharding.reshard(documents, SHARDS)
     return placed.select("doc_id", "size", F.crc32("text").alias("text_crc32"), F.lit("bytes").alias("law"),
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
