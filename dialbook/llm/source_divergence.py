@@ -149,11 +149,12 @@ def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMEN
                                    for c in ("lang", "source", "text")])
     counted = distinct_texts(documents).select("lang", "text", "sources", "copies").mapInPandas(
         count_terms, "lang string, source string, term string, count long, documents long")
-    counts = keep(counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"),
-                                                                F.sum("documents").alias("documents")), "counts")
-    vocabulary = (counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("in"))
-                  .where(F.col("in") >= least_documents).drop("in"))
-    counts = keep(counts.drop("documents").join(vocabulary, ["lang", "term"]), "kept")
+    # dealt by term once: tasks have added up their own counts, so a frequent term is a row per task and source
+    of_term = Window.partitionBy("lang", "term")
+    counts = keep(counted.repartition("lang", "term").groupBy("lang", "source", "term")
+                  .agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+                  .withColumns({"lang_count": F.sum("count").over(of_term), "in": F.sum("documents").over(of_term)})
+                  .where(F.col("in") >= least_documents).drop("in", "documents"), "counts")
 
     # one row per source of a language, with the share of a term that it lacks
     size = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("*").alias("present"))
