@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.llm import (decontamination, language, mixing, near_duplicates, pseudonyms, quality, resharding,
-                          source_divergence, token_counts, url_rules, vector_search)
+from dialbook.llm import (decontamination, fingerprints, language, mixing, near_duplicates, pseudonyms, quality,
+                          resharding, source_divergence, token_counts, url_rules, vector_search)
+from dialbook.session import run_folder
+from dialbook.sources.sinks import table_materialize
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -108,3 +110,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source is from the others of its language, and the terms that set it apart."""
     return source_divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, found by equal bands of their fingerprints."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    printed = documents.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"),
+                               fingerprints.fingerprint("text").alias("fingerprint"))
+    return fingerprints.near_copies(documents, table_materialize(printed, run_folder(spark, "fingerprints")))
