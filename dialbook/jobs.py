@@ -280,6 +280,19 @@ def billing_reports(spark, tables_dir):
     from dialbook.plans.report_suite import write_billing_reports
     return write_billing_reports(spark, tables_dir)
 
+
+def bill_corrections(spark, tables_dir):
+    """Each customer's monthly bills as billed and as they should be."""
+    from dialbook.plans import billing
+    return billing.bill_corrections(_wh(spark, tables_dir))
+
+
+def plan_advice(spark, tables_dir):
+    """The cheapest plan for each active customer's own connections."""
+    from dialbook.plans import billing
+    return billing.plan_advice(_wh(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- usage reports
 
 def calls_by_customer(spark, tables_dir):

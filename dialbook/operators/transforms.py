@@ -27,18 +27,24 @@ def drop_columns(df: DataFrame, cols) -> DataFrame:
     return df.drop(*cols)
 
 
-def lookup_update(df: DataFrame, dim: DataFrame, on: list[str], cols: list[str]) -> DataFrame:
+def lookup_update(df: DataFrame, dim: DataFrame, on: list[str], cols: list[str],
+                  ambiguous: str = "fail") -> DataFrame:
     """Copy ``cols`` from the one matching ``dim`` row.
 
-    No match keeps the old value; a matched NULL overwrites it.  ``dim`` is
-    expected to be unique on ``on`` (see :func:`check_primary_key`).
+    No match keeps the old value (NULL for a new column); a matched NULL overwrites it.
+    A row that matches several rows of ``dim`` fails the job, or with ``ambiguous="none"``
+    counts as unmatched; no row is ever multiplied.
     """
-    renamed = dim.select(*on, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_matched", F.lit(True))
-    out = df.join(renamed, on, "left")
+    found = dim.groupBy(*on).agg(F.count(F.lit(1)).alias("_matches"), F.first(F.struct(*cols)).alias("_new"))
+    if ambiguous == "none":
+        found = found.where(F.col("_matches") == 1)
+    out = df.join(found, on, "left")
+    several = F.raise_error(F.concat(F.lit(f"several rows match on {', '.join(on)}: "), F.to_json(F.struct(*on))))
     for c in cols:
         old = F.col(c) if c in df.columns else F.lit(None)
-        out = out.withColumn(c, F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(old))
-    return out.drop("_matched", *[f"_new_{c}" for c in cols])
+        out = out.withColumn(c, F.when(F.col("_matches") == 1, F.col("_new")[c])
+                             .when(F.col("_matches") > 1, several).otherwise(old))
+    return out.drop("_matches", "_new")
 
 
 def flag_if_member(df: DataFrame, other: DataFrame, on: list[str], flag: str) -> DataFrame:

@@ -454,3 +454,53 @@ FROM fact WHERE call_time IS NOT NULL GROUP BY 1, 2""")
 DAILY_REVENUE_STREAM = with_warehouse(f"""
 SELECT CAST(call_time AS DATE) AS call_date, count(*) AS calls, {REVENUE}
 FROM fact WHERE call_time IS NOT NULL GROUP BY 1""")
+
+
+def _latest(table: str) -> str:
+    return (f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY connection_id "
+            "ORDER BY recorded_at DESC) = 1)")
+
+
+_DIGITS = "nullif(regexp_replace(phone_number, '[^0-9]', '', 'g'), '')"
+_COST = _hundredths(_round_div("CAST(duration AS BIGINT) * CAST(cost_per_minute * 100 AS BIGINT)", "60"), "DECIMAL(18,2)")
+
+# Each record's owner by exact number, else by digits that no other customer has.
+BILL_CORRECTIONS = with_warehouse(f"""
+, issued AS (
+  SELECT connection_id, phone_number, call_time, duration, {CALL_TYPE} AS call_type FROM {_latest("calls")}
+  UNION SELECT connection_id, phone_number, call_time, duration, call_type_id FROM {_latest("voicemails")}
+  UNION SELECT connection_id, phone_number, call_time, duration, call_type_id FROM {_latest("customer_service")}
+), alone AS (
+  SELECT {_DIGITS} AS digits, min(phone_number) AS owner FROM current_contract GROUP BY 1 HAVING count(*) = 1
+), owned AS (
+  SELECT i.*, coalesce(e.phone_number, a.owner) AS owner
+  FROM (SELECT *, {_DIGITS} AS digits FROM issued) i
+  LEFT JOIN current_contract e ON e.phone_number = i.phone_number LEFT JOIN alone a ON a.digits = i.digits
+), amounts AS (
+  SELECT o.owner AS phone_number, call_time, 0 AS billed, coalesce({_COST}, 0) AS corrected
+  FROM owned o JOIN current_contract c ON c.phone_number = o.owner
+  LEFT JOIN call_rates r ON r.plan_id = c.plan_id AND r.call_type_id = o.call_type
+  UNION ALL
+  SELECT phone_number, call_time, coalesce(total_cost, 0), 0 FROM fact
+  WHERE phone_number IN (SELECT phone_number FROM current_contract)
+)
+SELECT phone_number, {BILL_MONTH} AS bill_month, CAST(sum(billed) AS DECIMAL(28,2)) AS billed,
+  CAST(sum(corrected) AS DECIMAL(28,2)) AS corrected, CAST(sum(corrected) - sum(billed) AS DECIMAL(28,2)) AS adjustment
+FROM amounts WHERE call_time IS NOT NULL GROUP BY 1, 2""")
+
+PLAN_ADVICE = with_warehouse(f"""
+, made AS (
+  SELECT f.phone_number, c.plan_id, f.duration, f.call_type FROM fact f JOIN current_contract c USING (phone_number)
+  WHERE c.contract_end_date IS NULL AND f.duration IS NOT NULL AND f.call_type IS NOT NULL
+), offers AS (
+  SELECT m.phone_number, m.plan_id, p.id, sum({_COST}) AS cost
+  FROM made m CROSS JOIN (SELECT DISTINCT plan_id AS id FROM call_rates) p
+  LEFT JOIN call_rates r ON r.plan_id = p.id AND r.call_type_id = m.call_type
+  GROUP BY ALL HAVING count(*) = count(r.plan_id)
+), best AS (
+  SELECT *, max(CASE WHEN id = plan_id THEN cost END) OVER (PARTITION BY phone_number) AS current_cost FROM offers
+  QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY cost, coalesce(id = plan_id, false) DESC, id) = 1
+)
+SELECT phone_number, plan_id, CAST(current_cost AS DECIMAL(28,2)) AS current_cost, best.id AS best_plan_id,
+  n.name AS best_plan_name, CAST(cost AS DECIMAL(28,2)) AS best_cost, CAST(current_cost - cost AS DECIMAL(28,2)) AS saving
+FROM best LEFT JOIN contract_plans n ON n.id = best.id""")

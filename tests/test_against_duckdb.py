@@ -28,6 +28,8 @@ CASES = {
     "post_cancellation_calls": S.POST_CANCELLATION_CALLS,
     "data_period": S.DATA_PERIOD,
     "revenue_total": S.REVENUE_TOTAL,
+    "bill_corrections": S.BILL_CORRECTIONS,
+    "plan_advice": S.PLAN_ADVICE,
     "revenue_by_quarter": S.REVENUE_BY_QUARTER,
     "revenue_by_month": S.REVENUE_BY_MONTH,
     "revenue_by_customer": S.REVENUE_BY_CUSTOMER,
