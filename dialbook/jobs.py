@@ -436,3 +436,15 @@ def customer_churn_scores(spark, tables_dir):
     from dialbook.plans.churn import churn_scores
     wh = _wh(spark, tables_dir)
     return churn_scores(wh.fact, wh.customers, wh.raw.customer_service)
+
+
+def churn_backtest(spark, tables_dir):
+    """How many leavers each algorithm would have found in past months, from earlier months alone."""
+    from dialbook.plans import backtest
+    return backtest.churn_backtest(case_table_leak_free(spark, tables_dir))
+
+
+def churn_drivers(spark, tables_dir):
+    """How much the churn forecast depends on each customer attribute."""
+    from dialbook.plans import backtest
+    return backtest.churn_drivers(case_table_leak_free(spark, tables_dir))

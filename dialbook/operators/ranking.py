@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from dialbook.operators.joins import hot_keys, salted_join
+from dialbook.session import run_folder
+from dialbook.sources.sinks import table_materialize
 
 
 def rank_desc(df: DataFrame, value: str, rank_col: str = "ranking", ranges: int = 64,
@@ -58,3 +60,21 @@ def rank_desc(df: DataFrame, value: str, rank_col: str = "ranking", ranges: int
     else:
         out = keyed.join(ranked, "_vkey", "inner")
     return out.drop("_vkey")
+
+
+def numbered(df: DataFrame, order: list, by: list[str], position: str = "position") -> DataFrame:
+    """Add each row's number, from 1, in ``order`` within its group ``by``.
+
+    A group may hold most of the rows: the rows are dealt to ranges of the whole order, each
+    range is numbered for itself, and the numbers of rows in the ranges before are added.
+    ``order`` must tell all rows of a group apart, and ``by`` must not be NULL.  The dealt
+    rows are written to the checkpoint folder, so a repeated task sees the same ranges.
+    """
+    dealt = df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    dealt = table_materialize(dealt, run_folder(df.sparkSession, "numbered"))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *by, "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    in_range = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
+    return (dealt.withColumn(position, in_range).join(offsets, [*by, "_range"])
+            .withColumn(position, F.col(position) + F.col("_before")).drop("_range", "_before"))
