@@ -9,6 +9,8 @@ compare with the Spark jobs.
 
 from __future__ import annotations
 
+from dialbook import schemas
+
 
 def _months31(a: str, b: str) -> str:
     """31 * months(a, b) for dates, as an integer expression."""
@@ -504,3 +506,14 @@ PLAN_ADVICE = with_warehouse(f"""
 SELECT phone_number, plan_id, CAST(current_cost AS DECIMAL(28,2)) AS current_cost, best.id AS best_plan_id,
   n.name AS best_plan_name, CAST(cost AS DECIMAL(28,2)) AS best_cost, CAST(current_cost - cost AS DECIMAL(28,2)) AS saving
 FROM best LEFT JOIN contract_plans n ON n.id = best.id""")
+
+
+def _profile(table: str, schema) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{'fact_table' if table == 'fact' else table}' AS table_name, '{f.name}' AS column_name, "
+        f"'{f.dataType.simpleString()}' AS column_type, count(*) AS row_count, count(*) - count({f.name}) AS nulls, "
+        f"count(DISTINCT {f.name}) AS distinct_values FROM {table}" for f in schema.fields)
+
+
+DELIVERY_PROFILE = with_warehouse(" UNION ALL ".join(
+    _profile(table, schema) for table, schema in [*schemas.RAW.items(), ("fact", schemas.FACT)]))

@@ -9,8 +9,10 @@ warehouse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from dialbook import schemas
 
@@ -66,16 +68,40 @@ def load_tables(spark: SparkSession, tables_dir: str, names=None) -> dict[str, D
 def csv_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load a headed, quoted CSV export as a typed table.
 
-    Malformed rows or values that do not fit the declared type fail the read
-    instead of turning into NULLs.
+    Headers may have dots where the schema has underscores.  Text stands in double quotes,
+    with inner quotes doubled, and may hold line breaks; an empty field without quotes is
+    NULL and one with quotes is empty text.  Dates are written 2021-01-31 and times
+    2021-01-31T12:00:00, with up to six decimals.  Other headers, malformed rows and values
+    that do not fit the declared type, decimals with too many places included, fail the read.
+
+    As text may hold line breaks, one task reads a whole file: deliver large tables in many.
     """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .option("enforceSchema", False)
-            .csv(path))
+    def reader():
+        return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+                .option("multiLine", True).option("mode", "FAILFAST").option("enforceSchema", False))
+
+    headers = reader().csv(path).columns
+    if [h.replace(".", "_") for h in headers] != schema.fieldNames():
+        raise SchemaMismatch(f"{path}: headers {headers}, declared {schema.fieldNames()}")
+    # decimals are read with spare places, which Spark would round away without a word
+    spare = {f.name: DecimalType(38, 18) if isinstance(f.dataType, DecimalType) else f.dataType for f in schema.fields}
+    empty = uuid.uuid4().hex    # stands for quoted empty text, which Spark would read as NULL
+    table = (reader().schema(StructType([StructField(h, spare[f.name]) for h, f in zip(headers, schema.fields)]))
+             .option("emptyValue", empty).option("dateFormat", "yyyy-MM-dd")
+             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")
+             .csv(path).toDF(*schema.fieldNames()))
+
+    def typed(field: StructField):
+        value = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            return F.when(value == empty, "").otherwise(value).alias(field.name)
+        if isinstance(field.dataType, DecimalType):
+            short = value.cast(field.dataType)
+            misfit = F.raise_error(F.concat(F.lit(f"{path}: {field.name} has too many places: "), value.cast("string")))
+            return F.when(value.isNull() | (short == value), short).otherwise(misfit).alias(field.name)
+        return value
+
+    return table.select(*map(typed, schema.fields))
 
 
 def header_normalize(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
