@@ -448,3 +448,10 @@ def churn_drivers(spark, tables_dir):
     """How much the churn forecast depends on each customer attribute."""
     from dialbook.plans import backtest
     return backtest.churn_drivers(case_table_leak_free(spark, tables_dir))
+
+
+def warehouse_to_churn_models(spark, tables_dir):
+    """Store the warehouse once, then cases, samples and six models from it; return each table's totals."""
+    from dialbook.plans import workflow
+    tables = workflow.warehouse_to_churn_models(_raw(spark, tables_dir), run_folder(spark, "churn-workflow"))
+    return workflow.table_totals(tables)

@@ -517,3 +517,22 @@ def _profile(table: str, schema) -> str:
 
 DELIVERY_PROFILE = with_warehouse(" UNION ALL ".join(
     _profile(table, schema) for table, schema in [*schemas.RAW.items(), ("fact", schemas.FACT)]))
+
+
+def _totals(name: str, rows: str, money: str | None = None) -> str:
+    return (f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+            f"CAST({f'sum({money})' if money else 'NULL'} AS DECIMAL(28,2)) AS revenue FROM {rows}")
+
+
+_IN_SAMPLE = "cases WHERE case_id IN (SELECT case_id FROM split WHERE sample = '{}')"
+CHURN_WORKFLOW_TOTALS = (
+    f"WITH cases AS ({CASE_TABLE}), split AS ({TRAIN_TEST_SPLIT}), balanced AS ({UNDERSAMPLE_TRAINING})\n"
+    + "\nUNION ALL ".join([
+        _totals("fact_table", f"({WAREHOUSE_FACT})", "total_cost"), _totals("customer_dimension", f"({CUSTOMER_ENRICH})"),
+        _totals("date_dim", f"({DATE_DIM})"), _totals("case_table", "cases", "cost_per_month"),
+        _totals("test_sample", _IN_SAMPLE.format("test"), "cost_per_month"),
+        _totals("training_sample", _IN_SAMPLE.format("train"), "cost_per_month"),
+        _totals("test_labels", _IN_SAMPLE.format("test")),
+        _totals("balanced_sample", "cases WHERE case_id IN (SELECT case_id FROM balanced)", "cost_per_month"),
+        # four cells for each of six models
+        _totals("confusion_matrix", "range(24)")]))

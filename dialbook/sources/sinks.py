@@ -8,6 +8,9 @@ decides whether an existing table may be replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,6 +29,25 @@ def table_materialize(df: DataFrame, path: str, partition_by=None,
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored below ``path``; it is built and written only if no earlier run finished it.
+
+    Every attempt has a numbered folder of its own, so what a stopped run left behind is
+    neither read nor removed.
+    """
+    for attempt in count(1):
+        folder = f"{path}/{attempt}"
+        if _exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.parquet(folder)
+        if not _exists(spark, folder):
+            return table_materialize(build(), folder)
+
+
 def view_define(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a named temporary view and return a scan of it."""
     df.createOrReplaceTempView(name)
