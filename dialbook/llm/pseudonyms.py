@@ -8,7 +8,8 @@ on the key and the value, so equal values stay linked across documents, and the
 holder of the key can undo it.
 
 Dates are found as 1999-12-31, 31.12.1999, 31-12-1999, 12/31/1999 and 31/12/1999,
-with or without leading zeros where the year comes last.  Telephone numbers are
+with or without leading zeros where the year comes last.  Email addresses may have up to
+256 characters before the @ and a domain of up to 127 labels of 63 characters.  Telephone numbers are
 found with a country code (+1 202 555 0143), with an area code in parentheses,
 as 202-555-0143, and with a leading zero (0171-555-0143); blanks, dots and hyphens
 may separate their groups.  Dates with names of months or years of two digits and
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
+    # begins only where a run of its characters does, or the last match ended
+    "email": r"(?:(?<![\p{L}\p{N}._%+\-])|\G)[\p{L}\p{N}._%+\-]{1,256}+@(?:[A-Za-z0-9\-]{1,63}+\.){1,126}[A-Za-z]{2,}",
     "key": r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<!\d)(?<!\d-)\d{4}-\d{2}-\d{2}(?!-?\d)",

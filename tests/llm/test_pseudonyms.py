@@ -1,6 +1,7 @@
 """Pseudonyms of personal data; every value here is made up for the test."""
 
 import re
+import time
 from datetime import date, datetime
 
 from dialbook.llm.pseudonyms import pseudonymise
@@ -82,3 +83,14 @@ def test_clean_null_and_invalid_texts_stay(documents):
              "31.31.1999", "12/31/2199", "1.12.1999.4", "12-555-0143"]
     got = pseudonymise(documents(list(enumerate(texts))), "k").collect()
     assert [(r.text, r.replaced) for r in sorted(got, key=lambda r: r.doc_id)] == [(t, 0) for t in texts]
+
+
+def test_long_unbroken_texts_take_little_time(documents):
+    # texts made up for the test
+    texts = {1: "a@b." + "b." * 20_000 + "com", 2: "Zk3x" * 250_000, 3: "x." * 500_000 + "@a.com", 4: "9" * 1_000_000,
+             5: "ab12" * 250_000 + " write to jo@ex.com+alan@ex.org", 6: "1-" * 500_000, 7: "@" * 1_000_000}
+    start = time.monotonic()
+    got = {r.doc_id: (r.text, r.replaced) for r in pseudonymise(documents(list(texts.items())), "key").collect()}
+    assert time.monotonic() - start < 60
+    assert all(len(got[i][0]) == len(t) for i, t in texts.items())
+    assert got[5][1] == 3 and "jo@" not in got[5][0] and "alan@" not in got[5][0]
