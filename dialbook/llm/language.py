@@ -124,6 +124,5 @@ def identify_language(documents: DataFrame, profiles: dict[str, np.ndarray]) ->
         for texts in batches:
             yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return (documents.withColumn("language", predicted("text"))
-            .withColumns({"lang_pred": F.col("language.lang_pred"), "score": F.col("language.score")})
-            .drop("language"))
+    own = F.struct(documents.drop("lang_pred", "score").columns).alias("document")
+    return documents.select(own, predicted("text").alias("language")).select("document.*", "language.*")

@@ -64,8 +64,11 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
     replaced.
     """
     spark = documents.sparkSession
-    new = {"size": word_count(F.col("text")), "mix_key": F.xxhash64(F.lit(seed), "doc_id", "text")}
-    documents = documents.drop("source_size", "target", "copies").withColumns(new)
+    new = ["size", "source_size", "target", "copies"]
+    # the row travels in one column, so that its names meet none of those used here
+    documents = documents.select(F.struct(documents.drop(*new).columns).alias("document"), "source",
+                                 word_count(F.col("text")).alias("size"),
+                                 F.xxhash64(F.lit(seed), "doc_id", "text").alias("mix_key"))
     sized = table_materialize(documents.select("source", "size", "mix_key"), run_folder(spark, "mix"))
     sized = sized.withColumn("range", F.shiftright("mix_key", 64 - RANGE_BITS))
 
@@ -100,4 +103,4 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
         F.col("mix_key") <= F.col("last_key"))
     return (documents.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("mix_part") == F.col("p")), "left")
             .withColumn("copies", F.col("passes") + F.when(in_last_pass, 1).otherwise(0))
-            .drop("s", "p", "passes", "last_key", "cut_range", "mix_key", "mix_part"))
+            .select("document.*", *new))

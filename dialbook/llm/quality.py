@@ -21,8 +21,8 @@ WIDTH, STRIDE, POSITIONS = 12, 4, 64      # bytes a filter sees, its step, steps
 STEP = STRIDE * POSITIONS                 # bytes from one chunk's start to the next
 CHUNK = STEP + WIDTH - STRIDE             # chunks overlap, so every filter position occurs
 EMBEDDING, FILTERS, HIDDEN = 4, 32, 16
-# Bounds of the training sample: documents, and chunks spread evenly over each of them.
-TRAINING_DOCUMENTS, TRAINING_CHUNKS = 4000, 8
+# Bound of the training sample.
+TRAINING_DOCUMENTS = 4000
 # Chunks gathered before scoring, and chunks the filters see at once.
 CHUNKS_AT_ONCE, SLICE = 4096, 128
 
@@ -63,6 +63,14 @@ class ByteNetwork:
         strongest = np.take_along_axis(seen, at[:, None], axis=1)[:, 0]
         return np.maximum(strongest + self.weights["filter_bias"], 0), at
 
+    @classmethod
+    def undecided(cls) -> "ByteNetwork":
+        """A network that gives every text a probability of one half."""
+        network = cls.new(0)
+        network.weights["out"][:] = 0
+        network.weights["out_bias"][:] = 0
+        return network
+
     def combine(self, strongest: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probabilities from the per-document responses, with the layers below them."""
         pooled = np.concatenate([strongest, mean], axis=1)
@@ -104,7 +112,9 @@ class ByteNetwork:
         starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
         owner = np.repeat(np.arange(len(documents)), lengths)
         chunks = np.concatenate(documents)
-        responses, at = self.respond(chunks)
+        # in slices, so that a long text takes little more memory than a short one
+        slices = [slice(start, start + SLICE) for start in range(0, len(chunks), SLICE)]
+        responses, at = map(np.concatenate, zip(*(self.respond(chunks[part]) for part in slices)))
         strongest = np.maximum.reduceat(responses, starts)
         mean = np.add.reduceat(responses, starts) / lengths[:, None]
         score, hidden, pooled = self.combine(strongest, mean)
@@ -116,25 +126,32 @@ class ByteNetwork:
         to_responses = (to_pooled[owner, :FILTERS] * is_strongest
                         + to_pooled[owner, FILTERS:] / lengths[owner, None]) * (responses > 0)
         # only the strongest position of each filter learns
-        windows = self.windows(chunks)[np.arange(len(chunks))[:, None], at]
-        to_windows = np.einsum("cf,kf->cfk", to_responses, self.weights["filters"])
-        seen = chunks[np.arange(len(chunks))[:, None, None], (at * STRIDE)[:, :, None] + np.arange(WIDTH)]
-        to_bytes = np.stack([np.bincount(seen.ravel(), to_windows.reshape(-1, EMBEDDING)[:, e], 256)
-                             for e in range(EMBEDDING)], axis=1)
-        return {"bytes": to_bytes, "filters": np.einsum("cfk,cf->kf", windows, to_responses),
+        to_bytes, to_filters = np.zeros((256, EMBEDDING)), np.zeros_like(self.weights["filters"])
+        for part in slices:
+            here, rows = chunks[part], np.arange(len(chunks[part]))
+            windows = self.windows(here)[rows[:, None], at[part]]
+            to_windows = np.einsum("cf,kf->cfk", to_responses[part], self.weights["filters"])
+            seen = here[rows[:, None, None], (at[part] * STRIDE)[:, :, None] + np.arange(WIDTH)]
+            to_bytes += np.stack([np.bincount(seen.ravel(), to_windows.reshape(-1, EMBEDDING)[:, e], 256)
+                                  for e in range(EMBEDDING)], axis=1)
+            to_filters += np.einsum("cfk,cf->kf", windows, to_responses[part])
+        return {"bytes": to_bytes, "filters": to_filters,
                 "filter_bias": to_responses.sum(axis=0), "hidden": pooled.T @ to_hidden,
                 "hidden_bias": to_hidden.sum(axis=0), "out": hidden.T @ off, "out_bias": off.sum(keepdims=True)}
 
 
 def fit(documents: list[np.ndarray], good: np.ndarray, passes: int = 8, batch: int = 64,
         rate: float = 0.004, seed: int = 7) -> ByteNetwork:
-    """Train with Adam, both classes weighing the same in every batch."""
+    """Train with Adam, both classes weighing the same in every batch.
+
+    Documents of one class only teach nothing; the network is then undecided.
+    """
     network, draw = ByteNetwork.new(seed), np.random.default_rng(seed)
     first = {k: np.zeros_like(w) for k, w in network.weights.items()}
     second = {k: np.zeros_like(w) for k, w in network.weights.items()}
     by_class = [np.flatnonzero(good == c) for c in (0, 1)]
     if not all(map(len, by_class)):
-        raise ValueError("the training sample needs both good and bad documents")
+        return ByteNetwork.undecided()
     steps = max(60, passes * len(documents) // batch)
     for step in range(1, steps + 1):
         picked = np.concatenate([draw.choice(rows, batch // 2) for rows in by_class])
@@ -151,30 +168,28 @@ def fit(documents: list[np.ndarray], good: np.ndarray, passes: int = 8, batch: i
 def learn_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ByteNetwork:
     """Fit the network on (doc_id, text) with labels (doc_id, quality), 1 for good and 0 for bad.
 
-    At most ``most`` labelled documents are used, half of each class if there are enough,
-    picked by a hash of their id, and of each at most TRAINING_CHUNKS chunks spread evenly
-    over the text.
+    At most ``most`` labelled documents are used, in full, half of each class if there are
+    enough, picked by a hash of their id.  Without documents of both classes the network is
+    undecided and scores every text 0.5.
     """
     picked = [labels.where(F.col("quality") == c).select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2) for c in (0, 1)]
 
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            chunks = [chunks_of(t) for t in batch["text"]]
-            chunks = [c[np.unique(np.linspace(0, len(c) - 1, TRAINING_CHUNKS).astype(int))].tobytes() for c in chunks]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "chunks": chunks})
-
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sample = pd.concat(batches).sort_values("doc_id")
-        network = fit([np.frombuffer(c, np.uint8).reshape(-1, CHUNK) for c in sample["chunks"]],
-                      sample["quality"].to_numpy(np.float32))
+        sample = [rows for rows in batches if len(rows)]
+        if not sample:
+            return
+        sample = pd.concat(sample).sort_values("doc_id")
+        network = fit([chunks_of(t) for t in sample["text"]], sample["quality"].to_numpy(np.float32))
         yield pd.DataFrame({"name": list(network.weights), "shape": [w.shape for w in network.weights.values()],
                             "weights": [w.ravel() for w in network.weights.values()]})
 
     # the sample is bounded, so one task holds it; the shuffle keeps the scan of all documents parallel
     layers = (documents.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-              .mapInPandas(spread, "doc_id long, quality int, chunks binary").repartition(1)
+              .repartition(1)
               .mapInPandas(train, "name string, shape array<int>, weights array<float>").collect())
+    if not layers:
+        return ByteNetwork.undecided()
     return ByteNetwork({r["name"]: np.array(r["weights"], np.float32).reshape(r["shape"]) for r in layers})
 
 

@@ -75,7 +75,10 @@ def reshard(documents: DataFrame, shards: int, old_shard: Column | None = None,
     """
     spark = documents.sparkSession
     old_name = F.input_file_name() if old_shard is None else old_shard
-    documents = documents.withColumn("old_shard", old_name.cast("string")).drop("shard", "slot")
+    new = ["size", "old_shard", "shard", "slot"]
+    # the row travels in one column, so that its names meet none of those used here
+    documents = documents.select(F.struct(documents.drop(*new).columns).alias("document"), "doc_id", "text",
+                                 old_name.cast("string").alias("old_shard"))
     names = sorted((r[0] for r in documents.select("old_shard").distinct().collect()), key=lambda n: (n is None, n or ""))
     blocks = max(1, shards * blocks_per_shard // max(1, len(names)))
     documents = documents.withColumns({
@@ -99,7 +102,7 @@ def reshard(documents: DataFrame, shards: int, old_shard: Column | None = None,
     return (documents.withColumn("row", F.row_number().over(in_block) - 1)
             .join(F.broadcast(plan), F.col("old_shard").eqNullSafe(F.col("old")) & (F.col("block") == F.col("b")))
             .withColumn("slot", F.col("first_slot") + F.col("row"))
-            .drop("old", "b", "block", "row", "first_slot"))
+            .select("document.*", *new))
 
 
 def rewrite_changed(resharded: DataFrame, folder: str) -> DataFrame:

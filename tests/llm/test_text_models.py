@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 from dialbook.llm import language, quality, queries
 
 
@@ -46,6 +45,6 @@ def test_chunks_cover_the_whole_text_and_odd_texts_have_a_score():
     assert len(scores) == 5 and scores[0] == scores[1] and ((scores >= 0) & (scores <= 1)).all()
 
 
-def test_training_needs_both_classes():
-    with pytest.raises(ValueError):
-        quality.fit([quality.chunks_of("a")], quality.np.ones(1))
+def test_one_class_teaches_nothing():
+    network = quality.fit([quality.chunks_of("a")], quality.np.ones(1))
+    assert list(network.score(["a", "b", None])) == [0.5] * 3
