@@ -15,10 +15,15 @@ from dialbook.session import run_folder
 from dialbook.sources.sinks import table_materialize
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents with their whole row in one column, which keeps it from columns that a stage adds."""
+    return docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model finds more likely good than bad."""
     network = queries.learned_quality(spark, sf_dir)
-    return quality.score_quality(docs, network).where("score >= 0.5").select(docs.columns)
+    return quality.score_quality(packed(docs), network).where("score >= 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +38,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: not at all, once or up to three times."""
-    mixed = mixing.mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = mixing.mix_sources(packed(docs)).where("copies > 0")
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its shard and its position there, from files written by shard."""
-    placed = resharding.reshard(docs, queries.SHARDS).select(*docs.columns, "old_shard", "shard", "slot")
+    own = [F.col("document")[c].alias(c) for c in docs.drop("old_shard", "shard", "slot").columns]
+    placed = resharding.reshard(packed(docs), queries.SHARDS).select(*own, "old_shard", "shard", "slot")
     return resharding.rewritten_shards(placed, run_folder(spark, "corpus-shards")).drop("old_shard")
 
 
