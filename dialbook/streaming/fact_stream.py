@@ -25,6 +25,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from dialbook import schemas
 from dialbook.operators.joins import hot_keys
 from dialbook.plans.warehouse import call_classify, contracted_connections, customers_dedup, price
+from dialbook.sources.sinks import stored_table
 
 FACT_WITH_DATE = StructType(schemas.FACT.fields + [StructField("call_date", DateType(), True)])
 
@@ -87,14 +88,11 @@ def start_fact_stream(spark: SparkSession, folders: dict[str, str], customers: D
 
     The current contract per phone number is written once to
     ``contracts_path`` (default: beside the checkpoint) and read by every
-    batch, instead of re-aggregating the contracts each time.
+    batch, instead of re-aggregating the contracts each time.  A restart reads it back, or
+    writes it anew if the stop came before it was finished.
     """
     contracts_path = contracts_path or f"{checkpoint}_contracts"
-    try:
-        contracts = spark.read.parquet(contracts_path)
-    except AnalysisException:
-        customers_dedup(customers).write.parquet(contracts_path)
-        contracts = spark.read.parquet(contracts_path)
+    contracts = stored_table(spark, contracts_path, lambda: customers_dedup(customers))
     rates = call_rates.select("call_type_id", "plan_id", "cost_per_minute")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:

@@ -120,3 +120,17 @@ def test_daily_totals_match_batch_report(spark, sf0001):
         "call_date").select("call_date", F.col("total_calls").alias("calls"),
                             F.col("revenue").cast("decimal(28,2)").alias("revenue"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_restart_after_a_stop_while_the_contracts_were_written(spark, sf0001, tmp_path):
+    raw = W.RawTables.load(spark, sf0001)
+    folders = {}
+    for name in ("calls", "voicemails", "customer_service"):
+        folders[name] = str(tmp_path / "in" / name)
+        getattr(raw, name).limit(50).coalesce(1).write.parquet(folders[name])
+    half = tmp_path / "ckpt_contracts" / "1"
+    half.mkdir(parents=True)
+    (half / "part-0.parquet").write_bytes(b"cut off")
+    _run(start_fact_stream(spark, folders, raw.customers, raw.call_rates, str(tmp_path / "fact"), str(tmp_path / "ckpt")))
+    got = read_fact(spark, str(tmp_path / "fact"))
+    assert got.where("plan_id is not null").count() > 0
