@@ -1,10 +1,11 @@
 """The full report run: build the warehouse once, then write every report.
 
 The warehouse is written first (fact table partitioned by calendar month,
-customer dimension, check reports).  Every revenue, customer, usage and
-cancellation report then scans the written tables instead of re-deriving the
-fact table from the raw exports, so each report reads only the columns (and,
-for single-month reports, the month partitions) it needs.  Reports are
+customer dimension, check reports).  Two summaries of the fact table follow,
+one by number, month and call type and one by day, part of the day, plan and
+call type.  All reports but the two that need single connections read these
+summaries, so the fact table is scanned four times in all, however many
+reports there are.  Reports are
 written side by side below one folder; the run returns a small table naming
 each report, its row count and where it was written.
 """
@@ -21,34 +22,38 @@ from dialbook.plans import reports as R
 from dialbook.plans import warehouse as W
 from dialbook.plans.build import write_warehouse
 from dialbook.session import run_folder
-from dialbook.sources.sinks import write_table
+from dialbook.sources.sinks import table_materialize, write_table
 
 
-def billing_report_frames(fact: DataFrame, cust: DataFrame, raw: W.RawTables) -> dict[str, DataFrame]:
-    """Every report of the run, keyed by report name, over ``fact`` and ``cust``."""
+def billing_report_frames(fact: DataFrame, numbers: DataFrame, days: DataFrame, cust: DataFrame,
+                          raw: W.RawTables) -> dict[str, DataFrame]:
+    """Every report of the run, keyed by report name.
+
+    ``numbers`` and ``days`` are the summaries of ``fact`` by number and by day.
+    """
     plans, types, grades = raw.plans, raw.types, raw.nrs_descriptor
     return {
         # revenue
         "data_period": R.data_period(fact),
-        "revenue_total": R.revenue_total(fact),
-        "revenue_by_quarter": R.revenue_by_quarter(fact),
-        "revenue_by_month": R.revenue_by_month(fact),
-        "revenue_by_customer": R.revenue_by_customer(fact),
-        "customer_rank": R.customer_rank(fact),
-        "customer_rank_in_month": R.customer_rank_in_month(fact),
-        "avg_cost_by_customer": R.avg_cost_by_customer(fact),
-        "monthly_bills": R.monthly_bills(fact),
-        "itemised_bill": R.itemised_bill(fact),
-        "monthly_itemised_bills": R.monthly_itemised_bills(fact),
-        "revenue_by_plan": R.revenue_by_plan(fact, plans),
-        "revenue_by_plan_and_type": R.revenue_by_plan_and_type(fact, plans, types),
-        "avg_call_cost": R.avg_call_cost(fact),
-        "avg_cost_by_type": R.avg_cost_by_type(fact, types),
-        "plan_revenue_by_month": R.plan_revenue_by_month(fact, plans),
-        "revenue_by_county": R.revenue_by_county(fact, cust),
-        "revenue_by_grade": R.revenue_by_grade(fact, cust, grades),
-        "revenue_by_time_of_day": R.revenue_by_time_of_day(fact, types),
-        "roaming_share_by_county": R.roaming_share_by_county(fact, cust),
+        "revenue_total": R.revenue_total(days),
+        "revenue_by_quarter": R.revenue_by_quarter(days),
+        "revenue_by_month": R.revenue_by_month(days),
+        "revenue_by_customer": R.revenue_by_customer(numbers),
+        "customer_rank": R.customer_rank(numbers),
+        "customer_rank_in_month": R.customer_rank_in_month(numbers),
+        "avg_cost_by_customer": R.avg_cost_by_customer(numbers),
+        "monthly_bills": R.monthly_bills(numbers),
+        "itemised_bill": R.itemised_bill(numbers),
+        "monthly_itemised_bills": R.monthly_itemised_bills(numbers),
+        "revenue_by_plan": R.revenue_by_plan(days, plans),
+        "revenue_by_plan_and_type": R.revenue_by_plan_and_type(days, plans, types),
+        "avg_call_cost": R.avg_call_cost(days),
+        "avg_cost_by_type": R.avg_cost_by_type(days, types),
+        "plan_revenue_by_month": R.plan_revenue_by_month(days, plans),
+        "revenue_by_county": R.revenue_by_county(numbers, cust),
+        "revenue_by_grade": R.revenue_by_grade(numbers, cust, grades),
+        "revenue_by_time_of_day": R.revenue_by_time_of_day(days, types),
+        "roaming_share_by_county": R.roaming_share_by_county(numbers, cust),
         # customers
         "age_distribution": R.age_distribution(cust),
         "avg_age": R.avg_age(cust),
@@ -58,24 +63,24 @@ def billing_report_frames(fact: DataFrame, cust: DataFrame, raw: W.RawTables) ->
         "avg_tenure": R.avg_tenure(cust),
         "tenure_ranking": R.tenure_ranking(cust),
         "tenure_anomalies": R.tenure_anomalies(cust),
-        "customer_360": R.customer_360(fact, cust),
+        "customer_360": R.customer_360(numbers, cust),
         # cancellations
         "cancellations_by_date": R.cancellations_by_date(cust),
         "monthly_churn_rate": R.monthly_churn_rate(cust),
         "churn_rate_by_plan": R.churn_rate_by_plan(cust),
         # usage
-        "calls_by_customer": R.calls_by_customer(fact),
-        "calls_by_customer_in_month": R.calls_by_customer_in_month(fact),
-        "calls_by_time_of_day": R.calls_by_time_of_day(fact),
-        "calls_by_weekday": R.calls_by_weekday(fact),
-        "calls_by_day": R.calls_by_day(fact),
-        "calls_by_month": R.calls_by_month(fact),
-        "active_customer_count": R.active_customer_count(fact),
-        "silent_customers": R.silent_customers(cust, fact),
-        "last_call_by_customer": R.last_call_by_customer(fact),
-        "approx_distinct_callers": R.approx_distinct_callers(fact),
+        "calls_by_customer": R.calls_by_customer(numbers),
+        "calls_by_customer_in_month": R.calls_by_customer_in_month(numbers),
+        "calls_by_time_of_day": R.calls_by_time_of_day(days),
+        "calls_by_weekday": R.calls_by_weekday(days),
+        "calls_by_day": R.calls_by_day(days),
+        "calls_by_month": R.calls_by_month(days),
+        "active_customer_count": R.active_customer_count(numbers),
+        "silent_customers": R.silent_customers(cust, numbers),
+        "last_call_by_customer": R.last_call_by_customer(numbers),
+        "approx_distinct_callers": R.approx_distinct_callers(numbers),
         "approx_duration_quantiles": R.approx_duration_quantiles(fact),
-        "approx_top_callers": R.approx_top_callers(fact),
+        "approx_top_callers": R.approx_top_callers(numbers),
     }
 
 
@@ -92,10 +97,10 @@ def write_billing_reports(spark: SparkSession, tables_dir: str, folder: str | No
     folder = (folder or run_folder(spark, "billing_reports")).rstrip("/")
     written = write_warehouse(spark, tables_dir, folder=f"{folder}/warehouse")
     raw = W.RawTables.load(spark, tables_dir)
-    # the fact is scanned with its call_month partition column, so the
-    # single-month reports read only that month's partitions
     fact = spark.read.parquet(f"{written.folder}/fact")
-    frames = billing_report_frames(fact, written.customers, raw)
+    numbers = table_materialize(R.summary_by_number(fact), f"{folder}/summaries/numbers")
+    days = table_materialize(R.summary_by_day(fact), f"{folder}/summaries/days")
+    frames = billing_report_frames(fact, numbers, days, written.customers, raw)
 
     def write_one(name: str, df: DataFrame) -> DataFrame:
         path = f"{folder}/reports/{name}"

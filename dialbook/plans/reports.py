@@ -28,12 +28,41 @@ def _revenue() -> Column:
     return F.sum("total_cost").alias("revenue")
 
 
-def _mean_cost(alias: str = "avg_cost") -> Column:
-    return exact_mean(F.sum(cents(F.col("total_cost"))), F.count("total_cost")).alias(alias)
+def _connections(fact: DataFrame) -> Column:
+    """How many connections a row stands for: one in the fact table, more in a summary of it."""
+    return F.col("connections") if "connections" in fact.columns else F.lit(1)
 
 
-def _calls(alias: str = "total_calls") -> Column:
-    return F.count(F.lit(1)).cast("long").alias(alias)
+def _mean_cost(fact: DataFrame) -> Column:
+    priced = F.sum("priced") if "priced" in fact.columns else F.count("total_cost")
+    return exact_mean(F.sum(cents(F.col("total_cost"))), priced).alias("avg_cost")
+
+
+def _calls(fact: DataFrame, alias: str = "total_calls") -> Column:
+    return F.sum(_connections(fact)).cast("long").alias(alias)
+
+
+def _summary(fact: DataFrame, *keys: str | Column) -> DataFrame:
+    """Fact rows summed per group, for the reports that need no single connection.
+
+    ``call_time`` is the group's last, ``total_cost`` its exact sum; ``connections`` and
+    ``priced`` count its rows and those with a cost.  The other columns are the named keys.
+    """
+    names = [key for key in keys if isinstance(key, str)]
+    return fact.groupBy(*keys).agg(
+        F.max("call_time").alias("last_call"), F.sum("total_cost").cast("decimal(18,2)").alias("total_cost"),
+        F.count(F.lit(1)).alias("connections"), F.count("total_cost").alias("priced"),
+    ).select(*names, F.col("last_call").alias("call_time"), "total_cost", "connections", "priced")
+
+
+def summary_by_number(fact: DataFrame) -> DataFrame:
+    """One row per calling number, month and call type."""
+    return _summary(fact, "phone_number", "call_type", first_of_month("call_time"))
+
+
+def summary_by_day(fact: DataFrame) -> DataFrame:
+    """One row per day, part of the day, plan and call type."""
+    return _summary(fact, "plan_id", "call_type", F.to_date("call_time"), time_of_day("call_time"))
 
 
 
@@ -89,7 +118,7 @@ def customer_rank_in_month(fact: DataFrame, month: int = JANUARY) -> DataFrame:
 
 
 def avg_cost_by_customer(fact: DataFrame) -> DataFrame:
-    return (fact.groupBy("phone_number").agg(_mean_cost())
+    return (fact.groupBy("phone_number").agg(_mean_cost(fact))
             .orderBy(F.col("avg_cost").desc_nulls_first(), F.col("phone_number").asc_nulls_last()))
 
 
@@ -102,23 +131,22 @@ def monthly_bills(fact: DataFrame, by_cost: bool = False) -> DataFrame:
     return bills.orderBy(F.col("month_num").asc_nulls_last(), "phone_number")
 
 
-def busiest_caller_in_month(fact: DataFrame, month: int = JANUARY) -> DataFrame:
-    """One row: the number with most fact rows in ``month`` (ties to the smallest text)."""
-    counts = (_in_month(fact, month)
-              .groupBy("phone_number").agg(F.count(F.lit(1)).alias("_rows")))
-    return counts.orderBy(F.col("_rows").desc(), F.col("phone_number").asc_nulls_last()) \
-        .limit(1).select("phone_number")
-
-
 def itemised_bill(fact: DataFrame, phone: str | None = None, month: int = JANUARY) -> DataFrame:
-    """One bill: a line per call type, a subtotal and a grand total."""
-    in_month = _in_month(fact, month)
-    if phone is None:
-        rows = in_month.join(F.broadcast(busiest_caller_in_month(fact, month)), "phone_number", "left_semi")
-    else:
-        rows = in_month.where(F.col("phone_number") == F.lit(phone))
-    lines = rows.rollup("phone_number", "call_type").agg(
-        F.sum("total_cost").alias("total"), F.grouping_id().alias("_level"))
+    """One bill: a line per call type, a subtotal and a grand total.
+
+    Without ``phone`` it is the bill of the number with the most fact rows in ``month``, ties
+    to the smallest text.  Each number carries its few lines along while the busiest is
+    sought, so the fact is read once.
+    """
+    rows = _in_month(fact, month)
+    if phone is not None:
+        rows = rows.where(F.col("phone_number") == F.lit(phone))
+    items = rows.groupBy("phone_number", "call_type").agg(_calls(fact, "calls"), F.sum("total_cost").alias("total"))
+    bills = items.groupBy("phone_number").agg(
+        F.sum("calls").alias("calls"), F.collect_list(F.struct("call_type", "total")).alias("items"))
+    busiest = bills.orderBy(F.col("calls").desc(), F.col("phone_number").asc_nulls_last()).limit(1)
+    lines = busiest.select("phone_number", F.inline("items")).rollup("phone_number", "call_type").agg(
+        F.sum("total").cast("decimal(28,2)").alias("total"), F.grouping_id().alias("_level"))
     return (lines.orderBy("_level", F.col("call_type").asc_nulls_last())
             .select("phone_number", "call_type", "total"))
 
@@ -131,7 +159,7 @@ def monthly_itemised_bills(fact: DataFrame) -> DataFrame:
     """
     items = (fact.where(F.col("call_time").isNotNull())
              .groupBy("phone_number", first_of_month("call_time").alias("bill_month"), "call_type")
-             .agg(F.count(F.lit(1)).cast("long").alias("calls"), F.sum("total_cost").alias("total")))
+             .agg(_calls(fact, "calls"), F.sum("total_cost").alias("total")))
     subtotals = (items.groupBy("phone_number", "bill_month")
                  .agg(F.sum("calls").cast("long").alias("calls"), F.sum("total").alias("total"))
                  .select("phone_number", "bill_month", F.lit("subtotal").alias("line"),
@@ -162,11 +190,11 @@ def revenue_by_plan_and_type(fact: DataFrame, plans: DataFrame, types: DataFrame
 
 
 def avg_call_cost(fact: DataFrame) -> DataFrame:
-    return fact.agg(_mean_cost())
+    return fact.agg(_mean_cost(fact))
 
 
 def avg_cost_by_type(fact: DataFrame, types: DataFrame) -> DataFrame:
-    per_type = fact.groupBy("call_type").agg(_mean_cost())
+    per_type = fact.groupBy("call_type").agg(_mean_cost(fact))
     named = per_type.join(types, F.col("call_type") == F.col("rate_type_id"), "inner")
     return (named.select("call_type", "rate_name", "avg_cost")
             .orderBy(F.col("avg_cost").desc_nulls_first(), "call_type"))
@@ -175,7 +203,7 @@ def avg_cost_by_type(fact: DataFrame, types: DataFrame) -> DataFrame:
 def plan_revenue_by_month(fact: DataFrame, plans: DataFrame) -> DataFrame:
     per_group = (fact.where(F.col("call_time").isNotNull())
                  .groupBy(first_of_month("call_time").alias("bill_month"), "plan_id")
-                 .agg(_calls("calls"), _revenue()))
+                 .agg(_calls(fact, "calls"), _revenue()))
     named = per_group.join(plans, F.col("plan_id") == F.col("contract_id"), "inner")
     return (named.select("bill_month", "plan_id", F.col("contract_name").alias("plan_name"),
                          "calls", "revenue")
@@ -183,7 +211,7 @@ def plan_revenue_by_month(fact: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _per_customer_usage(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("phone_number").agg(_calls("calls"), _revenue())
+    return fact.groupBy("phone_number").agg(_calls(fact, "calls"), _revenue())
 
 
 def revenue_by_county(fact: DataFrame, cust: DataFrame) -> DataFrame:
@@ -220,7 +248,7 @@ def revenue_by_time_of_day(fact: DataFrame, types: DataFrame) -> DataFrame:
     result rows, NULL for a type without a name.
     """
     per_group = (fact.groupBy(time_of_day("call_time").alias("time_of_day"), "call_type")
-                 .agg(_calls("calls"), _revenue()))
+                 .agg(_calls(fact, "calls"), _revenue()))
     named = per_group.join(types, F.col("call_type") == F.col("rate_type_id"), "left")
     return (named.select("time_of_day", "call_type", "rate_name", "calls",
                          F.col("revenue").cast("decimal(28,2)").alias("revenue"))
@@ -275,7 +303,7 @@ def tariff_what_if(fact: DataFrame, alternative_rates: DataFrame, plans: DataFra
         card,
         (F.col("plan_id") == F.col("_alt_plan")) & (F.col("call_type") == F.col("_alt_type")), "left")
     per_plan = repriced.groupBy("plan_id").agg(
-        _calls("calls"), _revenue(),
+        _calls(fact, "calls"), _revenue(),
         F.sum(price_call("duration", "_alt_rate")).alias("alternative_revenue"))
     named = per_plan.join(plans, F.col("plan_id") == F.col("contract_id"), "left")
     money = "decimal(28,2)"
@@ -344,7 +372,7 @@ def cancellations_by_date(cust: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- usage
 
 def calls_by_customer(fact: DataFrame) -> DataFrame:
-    return (fact.groupBy("phone_number").agg(_calls())
+    return (fact.groupBy("phone_number").agg(_calls(fact))
             .orderBy(F.col("total_calls").desc(), F.col("phone_number").asc_nulls_last()))
 
 
@@ -353,23 +381,23 @@ def calls_by_customer_in_month(fact: DataFrame, month: int = JANUARY) -> DataFra
 
 
 def calls_by_time_of_day(fact: DataFrame) -> DataFrame:
-    return (fact.groupBy(time_of_day("call_time").alias("time_of_day")).agg(_calls())
+    return (fact.groupBy(time_of_day("call_time").alias("time_of_day")).agg(_calls(fact))
             .orderBy(F.col("total_calls").desc(), F.col("time_of_day").asc_nulls_last()))
 
 
 def calls_by_weekday(fact: DataFrame) -> DataFrame:
-    return (fact.groupBy(day_name("call_time").alias("day_name")).agg(_calls())
+    return (fact.groupBy(day_name("call_time").alias("day_name")).agg(_calls(fact))
             .orderBy(F.col("total_calls").desc(), F.col("day_name").asc_nulls_last()))
 
 
 def calls_by_day(fact: DataFrame) -> DataFrame:
-    return (fact.groupBy(F.to_date("call_time").alias("call_date")).agg(_calls())
+    return (fact.groupBy(F.to_date("call_time").alias("call_date")).agg(_calls(fact))
             .orderBy(F.col("total_calls").desc(), F.col("call_date").asc_nulls_last()))
 
 
 def calls_by_month(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(F.month("call_time").alias("month_num"),
-                         month_name("call_time").alias("month_name")).agg(_calls())
+                         month_name("call_time").alias("month_name")).agg(_calls(fact))
             .orderBy(F.col("total_calls").desc(), F.col("month_num").asc_nulls_last()))
 
 
@@ -390,12 +418,12 @@ def last_call_by_customer(fact: DataFrame) -> DataFrame:
 
 def customer_360(fact: DataFrame, cust: DataFrame) -> DataFrame:
     """One summary row per customer: contract, profile, usage and spending."""
-    ct = F.col("call_type")
+    of_type = lambda call_type: F.sum(F.when(F.col("call_type") == call_type, _connections(fact))).cast("long")
     usage = fact.groupBy("phone_number").agg(
-        F.count(F.lit(1)).cast("long").alias("total_calls"),
-        F.count(F.when(ct == 6, 1)).cast("long").alias("support_calls"),
-        F.count(F.when(ct == 4, 1)).cast("long").alias("roaming_calls"),
-        F.count(F.when(ct == 3, 1)).cast("long").alias("international_calls"),
+        _calls(fact),
+        of_type(6).alias("support_calls"),
+        of_type(ROAMING).alias("roaming_calls"),
+        of_type(INTERNATIONAL).alias("international_calls"),
         F.sum("total_cost").alias("revenue"),
         F.max("call_time").alias("last_call"),
     )
@@ -560,7 +588,7 @@ def approx_distinct_callers(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct callers per month from a HyperLogLog++ sketch (1% standard error)."""
     rows = fact.where(F.col("call_time").isNotNull() & F.col("phone_number").isNotNull())
     return (rows.groupBy(first_of_month("call_time").alias("bill_month"))
-            .agg(F.count(F.lit(1)).cast("long").alias("exact_rows"),
+            .agg(_calls(fact, "exact_rows"),
                  F.approx_count_distinct("phone_number", rsd).cast("long").alias("approx_callers"))
             .orderBy("bill_month"))
 
@@ -585,7 +613,7 @@ def approx_top_callers(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counted exactly with a partial aggregation and compared with the total
     through a scalar subquery; at most ``1 / min_share`` rows come out.
     """
-    counts = fact.groupBy("phone_number").agg(F.count(F.lit(1)).cast("long").alias("approx_calls"))
+    counts = fact.groupBy("phone_number").agg(_calls(fact, "approx_calls"))
     # summed from the counts per number, so the records are read once
     total = counts.agg(F.sum("approx_calls")).scalar()
     return (counts.where(F.col("approx_calls") >= total * F.lit(min_share))
