@@ -34,6 +34,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def folders_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths below ``folder`` that match a glob ``pattern``; none if there is no such folder."""
+    within = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = within.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(within, pattern))
+    return [status.getPath().toString() for status in found or []]
+
+
 def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table stored below ``path``; it is built and written only if no earlier run finished it.
 

@@ -16,6 +16,7 @@ from dialbook.streaming import (
     start_running_totals,
 )
 from dialbook.streaming.totals import GROUPINGS
+from dialbook.streaming.upsert import bucket_folders, merge_contracts
 
 T = dt.datetime
 
@@ -101,6 +102,30 @@ def test_contract_upsert_any_order_and_repeats(spark):
     assert dim.exceptAll(expected).count() == 0 and expected.exceptAll(dim).count() == 0
 
 
+def test_contract_upsert_stores_one_row_per_number(spark, tmp_path):
+    out = str(tmp_path / "dim")
+    contract = lambda phone, year: (phone, None, 1, None, dt.date(year, 1, 1), None)
+    batch = lambda *rows: spark.createDataFrame(list(rows), schemas.CUSTOMERS)
+    assert current_dimension(spark, out).count() == 0
+    merge_contracts(batch(*[contract(str(n), 2019) for n in range(40)]), out, buckets=8)
+    before = bucket_folders(spark, out)
+    merge_contracts(batch(contract("7", 2020), contract("7", 2018)), out, buckets=8)
+    merge_contracts(batch(), out, buckets=8)
+    after = bucket_folders(spark, out)
+    assert sum(before[b] != after[b] for b in before) == 1      # only the bucket of number 7
+    stored = {r.phone_number: r.contract_start_date.year for r in current_dimension(spark, out).collect()}
+    assert stored == {str(n): 2020 if n == 7 else 2019 for n in range(40)}
+    assert current_dimension(spark, out).count() == 40
+
+    # a write that stopped halfway has no mark of success: the former version stays valid
+    half = tmp_path / "dim" / "version=3" / "bucket=0"
+    half.mkdir(parents=True)
+    (half / "part-0.parquet").write_bytes(b"cut off")
+    assert bucket_folders(spark, out) == after
+    merge_contracts(batch(contract("new", 2021)), out, buckets=8)
+    assert current_dimension(spark, out).count() == 41
+
+
 def test_daily_totals_match_batch_report(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="dialbook-daily-", dir="/tmp")
     raw = W.RawTables.load(spark, sf0001)
