@@ -344,6 +344,34 @@ def approx_top_callers(spark, tables_dir):
     return R.approx_top_callers(_wh(spark, tables_dir).merged)
 
 
+# ---------------------------------------------------------------- invoices, load and customer value
+
+def invoice_run(spark, tables_dir):
+    """Close every recorded month with one invoice per calling number; return all invoices."""
+    from dialbook.plans.invoices import close_months
+    return close_months(_wh(spark, tables_dir), run_folder(spark, "invoices"))
+
+
+def network_busy_hours(spark, tables_dir):
+    """Peak and mean number of connections that run at once, per clock hour."""
+    from dialbook.plans.traffic import network_busy_hours as busy_hours
+    return busy_hours(_raw(spark, tables_dir))
+
+
+def customer_lifetime_value(spark, tables_dir):
+    """Revenue that each active customer is expected to bring within a year."""
+    from dialbook.plans import value
+    wh = _wh(spark, tables_dir)
+    return value.customer_lifetime_value(wh.fact, wh.current)
+
+
+def customer_segments(spark, tables_dir):
+    """Customers in five groups of similar usage, spending, age and loyalty; the groups' profiles are stored."""
+    from dialbook.plans import value
+    customers = table_materialize(customer_360(spark, tables_dir), run_folder(spark, "customer-summary"))
+    return value.customer_segments(customers, run_folder(spark, "customer-segments"))
+
+
 # ---------------------------------------------------------------- churn cases and models
 
 def case_table(spark, tables_dir):

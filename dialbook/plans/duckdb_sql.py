@@ -536,3 +536,68 @@ CHURN_WORKFLOW_TOTALS = (
         _totals("balanced_sample", "cases WHERE case_id IN (SELECT case_id FROM balanced)", "cost_per_month"),
         # four cells for each of six models
         _totals("confusion_matrix", "range(24)")]))
+
+# A running total over all starts and ends in order; every hour also begins with a change by 0.
+NETWORK_BUSY_HOURS = f"""
+WITH runs AS (
+  SELECT call_time AS s, call_time + to_seconds(duration) AS e FROM (
+    SELECT call_time, duration FROM {_latest("calls")} UNION ALL
+    SELECT call_time, duration FROM {_latest("voicemails")} UNION ALL
+    SELECT call_time, duration FROM {_latest("customer_service")})
+  WHERE call_time IS NOT NULL AND duration > 0
+), changes AS (
+  SELECT t, sum(d) AS d FROM (
+    SELECT s AS t, 1 AS d FROM runs UNION ALL SELECT e, -1 FROM runs UNION ALL
+    SELECT unnest(range(date_trunc('hour', min(s)), max(e), INTERVAL 1 HOUR)), 0 FROM runs) GROUP BY t
+), running AS (
+  SELECT t, sum(d) OVER (ORDER BY t) AS n, lead(t) OVER (ORDER BY t) AS until FROM changes)
+SELECT date_trunc('hour', t) AS hour, CAST(max(n) AS BIGINT) AS peak_connections, arg_max(t, (n, -epoch(t))) AS peak_time,
+  coalesce(sum(n * epoch(until - t)), 0) / 3600 AS mean_connections
+FROM running GROUP BY 1 HAVING max(n) > 0"""
+
+# The valid record of every connection at each month's end, against that at the end of the month before.
+INVOICES = with_warehouse(f"""
+, recorded AS (
+  SELECT 1 AS source, connection_id, phone_number, call_time, duration, {CALL_TYPE} AS call_type, recorded_at FROM calls
+  UNION SELECT 2, connection_id, phone_number, call_time, duration, call_type_id, recorded_at FROM voicemails
+  UNION SELECT 3, connection_id, phone_number, call_time, duration, call_type_id, recorded_at FROM customer_service
+), costs AS (
+  SELECT e.*, CAST(date_trunc('month', recorded_at) AS DATE) AS m, coalesce({_COST}, 0) AS cost
+  FROM recorded e LEFT JOIN current_contract c USING (phone_number)
+  LEFT JOIN call_rates r ON r.plan_id = c.plan_id AND r.call_type_id = e.call_type
+), valid AS (
+  SELECT * FROM costs QUALIFY row_number() OVER (PARTITION BY source, connection_id, m ORDER BY recorded_at DESC) = 1
+), steps AS (
+  SELECT *, lag(phone_number) OVER w AS old_phone, lag(cost) OVER w AS old_cost FROM valid
+  WINDOW w AS (PARTITION BY source, connection_id ORDER BY m)
+), entries AS (
+  SELECT phone_number, m, CASE WHEN old_cost IS NULL THEN cost ELSE 0 END AS charge,
+    CASE WHEN old_cost IS NULL AND call_time < m THEN cost ELSE 0 END AS late,
+    CASE WHEN old_cost IS NULL THEN 0 ELSE cost END AS correction FROM steps
+  UNION ALL SELECT old_phone, m, 0, 0, -old_cost FROM steps WHERE old_cost IS NOT NULL)
+SELECT phone_number, m AS invoice_month, CAST(sum(charge) AS DECIMAL(28,2)) AS charges,
+  CAST(sum(late) AS DECIMAL(28,2)) AS late_charges, CAST(sum(correction) AS DECIMAL(28,2)) AS corrections,
+  CAST(sum(charge) + sum(correction) AS DECIMAL(28,2)) AS total
+FROM entries GROUP BY 1, 2 HAVING sum(charge) <> 0 OR sum(correction) <> 0""")
+
+CUSTOMER_LIFETIME_VALUE = (
+    f"WITH {WAREHOUSE_CTES}{_CHURN_BASE}\n" """, aged AS (
+  SELECT plan_id, date_diff('month', contract_start_date, month) AS age, 1 - sum(cancels) / count(*) AS stays
+  FROM flags GROUP BY 1, 2
+), active AS (
+  SELECT phone_number, plan_id, CAST(date_diff('month', contract_start_date, DATE '2021-04-01') AS INTEGER) AS tenure_months
+  FROM current_contract WHERE contract_end_date IS NULL AND contract_start_date <= DATE '2021-04-30'
+), chances AS (
+  SELECT a.plan_id, a.tenure_months, n, coalesce(product(stays), 1) AS chance
+  FROM (SELECT DISTINCT plan_id, tenure_months FROM active) a CROSS JOIN range(1, 13) r(n)
+  LEFT JOIN aged g ON g.plan_id IS NOT DISTINCT FROM a.plan_id AND age > tenure_months AND age < tenure_months + n
+  GROUP BY 1, 2, 3
+), spent AS (
+  SELECT phone_number, CAST(sum(total_cost) AS DOUBLE) AS revenue FROM fact
+  WHERE call_time >= TIMESTAMP '2021-01-01' AND call_time < TIMESTAMP '2021-05-01' GROUP BY 1
+), stay AS (SELECT plan_id, tenure_months, sum(chance) AS expected_months FROM chances GROUP BY 1, 2)
+SELECT a.phone_number, a.plan_id, a.tenure_months,
+  coalesce(revenue, 0) / least(4, a.tenure_months + 1) AS monthly_revenue, expected_months,
+  monthly_revenue * expected_months AS expected_revenue
+FROM active a LEFT JOIN spent USING (phone_number)
+JOIN stay s ON s.plan_id IS NOT DISTINCT FROM a.plan_id AND s.tenure_months = a.tenure_months""")

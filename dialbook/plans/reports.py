@@ -543,7 +543,7 @@ def _rate(df: DataFrame) -> DataFrame:
 
 def monthly_churn_rate(cust: DataFrame, first: dt.date = PERIOD_FIRST, last: dt.date = PERIOD_LAST) -> DataFrame:
     spark = cust.sparkSession
-    calendar = spark.createDataFrame([(m,) for m in _month_starts(first, last)], "month date")
+    calendar = spark.createDataFrame([(m,) for m in month_starts(first, last)], "month date")
     active = _active_months(cust, first, last)
     counted = active.groupBy("month").agg(F.count(F.lit(1)).cast("long").alias("active"),
                                           F.sum("_cancels").cast("long").alias("cancelling"))
@@ -574,7 +574,7 @@ def retention_curve(cust: DataFrame, first: dt.date = PERIOD_FIRST, last: dt.dat
             .orderBy(F.col("plan_id").asc_nulls_last(), "tenure_months"))
 
 
-def _month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     out, y, m = [], first.year, first.month
     while (y, m) <= (last.year, last.month):
         out.append(dt.date(y, m, 1))

@@ -30,6 +30,8 @@ CASES = {
     "revenue_total": S.REVENUE_TOTAL,
     "bill_corrections": S.BILL_CORRECTIONS,
     "plan_advice": S.PLAN_ADVICE,
+    "invoice_run": S.INVOICES,
+    "network_busy_hours": S.NETWORK_BUSY_HOURS,
     "revenue_by_quarter": S.REVENUE_BY_QUARTER,
     "revenue_by_month": S.REVENUE_BY_MONTH,
     "revenue_by_customer": S.REVENUE_BY_CUSTOMER,
