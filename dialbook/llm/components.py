@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.operators.joins import salted_join
 from dialbook.session import run_folder
 from dialbook.sources.sinks import table_materialize
 
 
+def beside_least(links: DataFrame, even: int) -> DataFrame:
+    """``links`` (a, b) with the least of a and its neighbours.
+
+    A node with more than ``even`` links is dealt to several tasks; few nodes have so many.
+    """
+    nodes = links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("links"))
+    hot = nodes.where(F.col("links") > even).select("a", F.ceil(F.col("links") / even).cast("int").alias("salts"))
+    return salted_join(links, nodes.select("a", "least"), "a", hot, salt_by=["b"], how="inner")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) that is not itself the root.
 
@@ -19,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = (links.where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    state, parts = None, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         links = table_materialize(links, run_folder(links.sparkSession, "components"))
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b") % 1_000_003)).first()
@@ -27,10 +38,9 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("least"))
-        links = (links.join(least, "a")
+        even = -(-2 * now[0] // parts)      # at most as many nodes as partitions have more links
+        links = beside_least(both, even).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        links = (beside_least(links, even)
                  .select(F.explode(F.array(F.struct(F.col("a").alias("a"), F.col("least").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where("a <> b").distinct())

@@ -1,11 +1,13 @@
-"""Similarity join of documents on word n-grams, by MinHash signatures in bands.
+"""Similarity join of documents on word n-grams, by a forest of MinHash signatures.
 
 Texts with the same words are joined first and represented by one of them.  A
-signature of one-byte minima is cut into trees; in each tree, texts that share a
-prefix meet.  The prefix has one length for all texts, the longest at which pairs at
-the threshold meet with the target recall.  Signatures of texts that
-meet are compared, which leaves groups of probably similar texts, and within a
-group every pair is verified on its exact n-gram sets.  Large groups are compared
+signature of one-byte minima is cut into trees, each a trie of the texts' own
+bytes.  Texts that share a node meet, the deepest nodes first.  Then the prefixes
+are shortened a byte at a time, and only nodes where texts of different groups
+meet are looked at again, until pairs at the threshold meet with the target
+recall.  Signatures of texts that meet are compared, which leaves groups of
+probably similar texts, and within a group every pair is verified on its exact
+n-gram sets.  Large groups are compared
 in pairs of blocks, and only sums leave a task, never the pairs.
 """
 
@@ -204,19 +206,37 @@ def verify(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.Da
             yield pd.concat(out)
 
 
-def probable_groups(met: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def probable_groups(met: DataFrame, texts: DataFrame, least: float, known: DataFrame | None = None) -> DataFrame:
     """Groups (node, root) of texts connected by similar signatures.
 
     Compared are texts (id, signature) that share a ``prefix`` in ``met`` (id, prefix);
-    at least this share of their signatures' bytes must agree.
+    at least this share of their signatures' bytes must agree.  Groups ``known`` before are
+    extended: ``met`` then names each text's ``root`` too, and a prefix that only texts of
+    one such group share is passed over.
     """
-    crowded = met.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = in_blocks(met.join(crowded, "prefix"))
+    if known is None:
+        met = met.withColumn("root", F.col("id"))
+    crowded = (met.groupBy("prefix").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("most"))
+               .where("least < most").select("prefix", "size"))
+    blocks = in_blocks(met.drop("root").join(crowded, "prefix"))
     key = F.concat("prefix", F.encode(F.concat_ws(",", "low", "high"), "UTF-8"))
     compared = (blocks.join(texts.select("id", "signature"), "id").select(key.alias("key"), "id", "signature")
                 .repartition("key").sortWithinPartitions("key")
                 .mapInPandas(partial(compare_signatures, least=least), "a long, b long"))
-    return components(compared)
+    return components(compared if known is None else compared.unionByName(known.toDF("a", "b")))
+
+
+def forest_groups(texts: DataFrame, similarity: float) -> DataFrame:
+    """Groups (node, root) of probably similar texts (id, signature), from the forest's deepest nodes upwards."""
+    groups, rooted = None, texts.withColumn("root", F.col("id"))
+    for length in range(DEPTH, prefix_length(similarity) - 1, -1):
+        nodes = F.array(*[F.concat(F.unhex(F.lit(f"{tree:02X}")), F.substring("signature", tree * DEPTH + 1, length))
+                          for tree in range(TREES)])
+        met = rooted.select("id", "root", F.explode(nodes).alias("prefix"))
+        groups = probable_groups(met, texts, similarity - MARGIN, groups)
+        rooted = (texts.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                  .withColumn("root", F.coalesce("root", "id")))
+    return groups
 
 
 def compare_groups(documents: DataFrame, texts: DataFrame, probable: DataFrame, similarity: float) -> DataFrame:
@@ -261,12 +281,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     texts = keep(described.where("words is not null").groupBy("words").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.min("signature").alias("signature")), "texts")
 
-    # texts that share a prefix in some tree
-    length = prefix_length(similarity)
-    prefixes = F.array(*[F.concat(F.unhex(F.lit(f"{tree:02X}")), F.substring("signature", tree * DEPTH + 1, length))
-                         for tree in range(TREES)])
-    met = texts.select("id", F.explode(prefixes).alias("prefix"))
-    probable = probable_groups(met, texts, similarity - MARGIN)
+    probable = forest_groups(texts, similarity)
     texts = compare_groups(documents, texts.select("words", "id", "copies"), probable, similarity).select(
         "words", F.col("id").alias("copy_of"), "class_id", "links")
     return described.select("id", "words").join(texts, "words", "left").select(
