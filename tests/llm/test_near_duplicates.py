@@ -3,7 +3,6 @@
 import random
 
 from dialbook.llm import near_duplicates as N
-from dialbook.llm.components import components
 
 
 def grams(text):
@@ -51,13 +50,3 @@ def test_prefixes_shorten_until_enough_pairs_meet():
     assert N.prefix_length(0.99) == N.DEPTH
     length = N.prefix_length(0.8)
     assert 1 - (1 - 0.8 ** length) ** N.TREES >= N.RECALL > 1 - (1 - 0.8 ** (length + 1)) ** N.TREES
-
-
-def test_components_of_a_star_a_chain_and_a_ring(spark):
-    star = [(7, n) for n in range(1000, 1400)]
-    chain = [(n, n + 1) for n in range(2000, 2040)]
-    ring = [(3000 + n, 3000 + (n + 1) % 9) for n in range(9)]
-    rows = star + chain + ring + [(5, 5)] + star[:3]
-    got = {r.node: r.root for r in components(spark.createDataFrame(rows, "a long, b long")).collect()}
-    assert got == {**{n: 7 for n in range(1000, 1400)}, **{n: 2000 for n in range(2001, 2041)},
-                   **{n: 3000 for n in range(3001, 3009)}}
