@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
@@ -99,8 +101,11 @@ def customer_segments(customers: DataFrame, folder: str, segments: int = 5, star
     groups = min(segments, points.count())
     if groups > 1:
         # random starts are distinct points, so few customers still give full groups
-        fits = [KMeans(k=groups, weightCol="weight", initMode="random", seed=seed + n, maxIter=100, tol=1e-6).fit(points)
-                for n in range(starts)]
+        fit = lambda n: KMeans(k=groups, weightCol="weight", initMode="random", seed=seed + n, maxIter=100,
+                               tol=1e-6).fit(points)
+        # the starts are independent jobs that share the cluster
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            fits = list(pool.map(inheritable_thread_target(measured.sparkSession)(fit), range(starts)))
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
         assigned = best.transform(measured.withColumn("features", point)).drop("features")
     else:
