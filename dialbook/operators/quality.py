@@ -33,16 +33,19 @@ def check_foreign_key(child: DataFrame, child_cols: list[str], parent: DataFrame
                       parent_cols: list[str], constraint_name: str) -> DataFrame:
     """Child key values without a parent row; values with a NULL part pass.
 
-    The child is first reduced to distinct values with counts (partial
-    aggregation), so hot child values cannot skew the anti join.
+    Child and parent rows are counted together by key value, after a partial
+    aggregation of both.  So hot values cannot skew the check, and a task
+    holds each value once instead of sorting both sides for a join.
     """
-    complete = child.dropna(subset=child_cols)
-    counted = complete.groupBy(*child_cols).agg(F.count(F.lit(1)).alias("rows"))
-    parent_keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]).distinct()
-    orphans = counted.join(parent_keys, child_cols, "left_anti")
-    return orphans.select(F.lit(constraint_name).alias("constraint_name"),
-                          key_text(*child_cols).alias("child_value"),
-                          F.col("rows").cast("long").alias("rows"))
+    def keys(df: DataFrame, cols: list[str], rows: int) -> DataFrame:
+        named = df.select(*[F.col(c).alias(name) for c, name in zip(cols, child_cols)])
+        return named.dropna().withColumn("rows", F.lit(rows).cast("long"))
+
+    counted = (keys(child, child_cols, 1).unionByName(keys(parent, parent_cols, 0))
+               .groupBy(*child_cols).agg(F.sum("rows").alias("rows"), F.min("rows").alias("_least")))
+    # a value with a parent has a row that counts 0
+    return counted.where(F.col("_least") > 0).select(
+        F.lit(constraint_name).alias("constraint_name"), key_text(*child_cols).alias("child_value"), "rows")
 
 
 def reconcile_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -136,6 +136,15 @@ def test_key_checks(spark):
     assert [(r.child_value, r.rows) for r in orphans] == [("2", 2)]
 
 
+def test_foreign_keys_are_counted_together_with_their_parents(spark):
+    parent = spark.createDataFrame([(1, "x"), (1, "x"), (None, "y"), (2, None)], "id int, kind string")
+    child = spark.createDataFrame([(1, "x"), (1, "y"), (1, "y"), (None, "y"), (2, None)], "a int, b string")
+    orphans = check_foreign_key(child, ["a", "b"], parent, ["id", "kind"], "c")
+    assert [(r.child_value, r.rows) for r in orphans.collect()] == [("1|y", 2)]
+    # a join would sort the distinct values of both sides in memory
+    assert "Join" not in orphans._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rank_ties_gaps_and_null_first(spark):
     df = spark.createDataFrame([("a", Decimal("10")), ("b", Decimal("10")), ("c", Decimal("5")),
                                 ("d", None), ("e", Decimal("1"))], "p string, revenue decimal(28,2)")
