@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from dialbook.plans import warehouse as W
 from dialbook.plans.invoices import close_months
 from dialbook.plans.traffic import network_busy_hours
 
@@ -33,6 +34,18 @@ def test_invoices_bill_late_and_corrected_records_once(spark, tmp_path):
     assert close_months(warehouse(spark, [], CUSTOMERS, RATES), str(tmp_path / "none")).collect() == []
 
 
+def test_open_months_are_priced_in_one_pass(spark, tmp_path, monkeypatch):
+    passes, price = [], W.price
+    monkeypatch.setattr(W, "price", lambda *given: passes.append(1) or price(*given))
+    records = [("a", "p", at(1), 60, at(1)), ("a", "p", at(1), 180, at(3)), ("a", "p", at(1), 120, at(4))]
+    wh = warehouse(spark, records, CUSTOMERS, RATES)
+    passes.clear()
+    got = sorted((r.invoice_month.month, int(r.charges), int(r.corrections))
+                 for r in close_months(wh, str(tmp_path / "invoices")).collect())
+    assert got == [(1, 1, 0), (3, 0, 2), (4, 0, -1)]      # nothing in February, but March still knows January
+    assert len(passes) == 1
+
+
 def test_busy_hours(spark):
     calls = [("a", "p", at(1, hour=9, minute=30), 1800), ("b", "p", at(1, hour=10), 600),      # b begins as a ends
              ("c", "q", at(1, hour=10, minute=5), 4 * 3600), ("c", "q", at(1, hour=10, minute=5), 4 * 3600),
