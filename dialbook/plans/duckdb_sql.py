@@ -588,14 +588,14 @@ CUSTOMER_LIFETIME_VALUE = (
   SELECT phone_number, plan_id, CAST(date_diff('month', contract_start_date, DATE '2021-04-01') AS INTEGER) AS tenure_months
   FROM current_contract WHERE contract_end_date IS NULL AND contract_start_date <= DATE '2021-04-30'
 ), chances AS (
-  SELECT a.plan_id, a.tenure_months, n, coalesce(product(stays), 1) AS chance
+  SELECT a.plan_id, a.tenure_months, n, coalesce(product(stays ORDER BY age), 1) AS chance
   FROM (SELECT DISTINCT plan_id, tenure_months FROM active) a CROSS JOIN range(1, 13) r(n)
   LEFT JOIN aged g ON g.plan_id IS NOT DISTINCT FROM a.plan_id AND age > tenure_months AND age < tenure_months + n
   GROUP BY 1, 2, 3
 ), spent AS (
   SELECT phone_number, CAST(sum(total_cost) AS DOUBLE) AS revenue FROM fact
   WHERE call_time >= TIMESTAMP '2021-01-01' AND call_time < TIMESTAMP '2021-05-01' GROUP BY 1
-), stay AS (SELECT plan_id, tenure_months, sum(chance) AS expected_months FROM chances GROUP BY 1, 2)
+), stay AS (SELECT plan_id, tenure_months, sum(chance ORDER BY n) AS expected_months FROM chances GROUP BY 1, 2)
 SELECT a.phone_number, a.plan_id, a.tenure_months,
   coalesce(revenue, 0) / least(4, a.tenure_months + 1) AS monthly_revenue, expected_months,
   monthly_revenue * expected_months AS expected_revenue
