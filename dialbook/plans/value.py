@@ -82,35 +82,79 @@ def _distance(centre: str) -> Column:
     return F.sqrt(sum((F.col(m).cast("double") - F.col(f"{centre}.{m}").cast("double")) ** 2 for m in MEASURES))
 
 
+def merged_points(points: DataFrame, folder: str, most: int) -> DataFrame:
+    """At most ``most`` weighted points that stand for all ``points``.
+
+    Points that share a cell of a grid become their mean, with their joint weight.  The
+    cells double in width until few enough are left; no point is left out.
+    """
+    width = 1 / 64
+    while points.count() > most:
+        weight = F.col("weight").cast("decimal(12,0)")
+        cells = points.groupBy(*[F.floor(F.col(m).cast("double") / width).alias(f"cell_{m}") for m in MEASURES]).agg(
+            *[(F.sum(F.col(m) * weight) / F.sum(weight)).cast(EXACT).alias(m) for m in MEASURES],
+            F.sum("weight").alias("weight"))
+        points = table_materialize(cells.select(*MEASURES, "weight"), f"{folder}/{width}")
+        width *= 2
+    return points
+
+
+def _nearest(centres: list) -> Column:
+    """The nearest centre's number as ``prediction``, after the squared distance to it, ``apart``."""
+    apart = lambda centre: sum((F.col(m).cast("double") - F.lit(float(x))) ** 2 for m, x in zip(MEASURES, centre))
+    return F.array_min(F.array(*[F.struct(apart(centre).alias("apart"), F.lit(n).alias("prediction"))
+                                 for n, centre in enumerate(centres)]))
+
+
+def settled_centres(measured: DataFrame, centres: list, rounds: int = 100) -> list:
+    """Move ``centres`` to the means of their customers until that brings these less than 0.01 % closer."""
+    centres, before = list(centres), None
+    for _ in range(rounds):
+        means = (measured.withColumn("nearest", _nearest(centres)).groupBy("nearest.prediction")
+                 .agg(F.sum(F.col("nearest.apart").cast(EXACT)).alias("apart"), *[F.avg(m).alias(m) for m in MEASURES])
+                 .collect())      # one row per segment
+        total = float(sum(row.apart for row in means))
+        if before is not None and total >= before * 0.9999:
+            break
+        before = total
+        for row in means:
+            centres[row.prediction] = [row[m] for m in MEASURES]
+    return centres
+
+
 def customer_segments(customers: DataFrame, folder: str, segments: int = 5, starts: int = 20,
-                      seed: int = 1) -> DataFrame:
+                      seed: int = 1, most_points: int = 20_000) -> DataFrame:
     """Divide customers (one summary row each) into groups of similar usage, spending, age and loyalty.
 
-    k-means is begun from several ``starts`` and the closest fit wins.  Returns phone_number,
+    k-means is begun from several ``starts`` and the closest fit wins.  With many customers
+    the starts are compared on ``most_points`` means of close customers, and the winner is then
+    settled on all customers.  Returns phone_number,
     its segment, numbered by mean revenue, highest first, and its distance to the segment's
     mean.  Below ``folder``, ``profiles`` has the size and the mean of every measure of each
     segment, in the customers' own units.
     """
     measured = table_materialize(standard_measures(customers), f"{folder}/measures")
-    point = array_to_vector(F.array(*[F.col(m).cast("double") for m in MEASURES]))
-    # equal customers are one weighted point; a fixed order makes reruns agree
-    points = (measured.groupBy(*MEASURES).agg(F.count("*").cast("double").alias("weight"))
-              .repartition(int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions")), *MEASURES)
-              .sortWithinPartitions(*MEASURES).select(point.alias("features"), "weight"))
-    points = table_materialize(points, f"{folder}/points").cache()
-    groups = min(segments, points.count())
+    # equal customers are one weighted point
+    distinct = table_materialize(measured.groupBy(*MEASURES).agg(F.count("*").alias("weight")), f"{folder}/distinct")
+    groups = min(segments, distinct.count())
     if groups > 1:
+        point = array_to_vector(F.array(*[F.col(m).cast("double") for m in MEASURES]))
+        # few points, in a fixed order so that reruns agree
+        points = (merged_points(distinct, f"{folder}/merged", most_points).repartition(1)
+                  .sortWithinPartitions(*MEASURES).select(point.alias("features"), F.col("weight").cast("double").alias("weight")))
+        points = table_materialize(points, f"{folder}/points").cache()
         # random starts are distinct points, so few customers still give full groups
         fit = lambda n: KMeans(k=groups, weightCol="weight", initMode="random", seed=seed + n, maxIter=100,
                                tol=1e-6).fit(points)
         # the starts are independent jobs that share the cluster
         with ThreadPoolExecutor(max_workers=8) as pool:
             fits = list(pool.map(inheritable_thread_target(measured.sparkSession)(fit), range(starts)))
+        points.unpersist()
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
-        assigned = best.transform(measured.withColumn("features", point)).drop("features")
+        centres = settled_centres(measured, best.clusterCenters())
+        assigned = measured.withColumn("prediction", _nearest(centres)["prediction"])
     else:
         assigned = measured.withColumn("prediction", F.lit(0))
-    points.unpersist()
     assigned = table_materialize(assigned, f"{folder}/assigned")
     centres = assigned.groupBy("prediction").agg(
         F.avg("spent").alias("spent"), F.min("phone_number").alias("phone"),

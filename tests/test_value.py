@@ -80,6 +80,23 @@ def test_segments(spark, tmp_path):
     assert {r.segment: r.customers for r in profiles} == {s: sum(g == s for g, _ in got.values()) for s in range(1, 6)}
 
 
+def test_segments_of_many_customers_start_from_few_points(spark, tmp_path):
+    draw = random.Random(6)
+    rows = []
+    for n in range(3000):
+        size = draw.choice([2, 20, 400])
+        rows.append((f"{n:04}", size + draw.randrange(size), draw.randrange(3), draw.randrange(size), draw.randrange(2),
+                     Decimal(draw.randrange(size * 50)) / 100, draw.randrange(18, 90), Decimal(draw.randrange(900)) / 100))
+    customers = spark.createDataFrame(rows, SUMMARY)
+    got = V.customer_segments(customers, str(tmp_path / "many"), starts=8, most_points=300).collect()
+    again = V.customer_segments(customers.repartition(5), str(tmp_path / "again"), starts=8, most_points=300).collect()
+    assert sorted(got) == sorted(again) and len(got) == len(rows)
+    points = spark.read.parquet(str(tmp_path / "many" / "points"))
+    assert points.count() <= 300 and points.groupBy().sum("weight").first()[0] == len(rows)
+    measured = np.array([[float(r[m]) for m in V.MEASURES] for r in V.standard_measures(customers).collect()])
+    assert sum(r.distance ** 2 for r in got) <= 1.05 * least_cost(measured, 5)
+
+
 def test_segments_of_few_customers(spark, tmp_path):
     rows = [("a", 1, 0, 0, 0, Decimal(1), None, None), ("b", 1, 0, 0, 0, Decimal(1), None, None),
             ("c", 50, 0, 0, 0, Decimal(90), None, None)]
