@@ -75,6 +75,7 @@ def append_new_records(batch: DataFrame, contracts: DataFrame, call_rates: DataF
         priced = price(contracted_connections(fresh, contracts, hot_keys(fresh, "phone_number"), dedup=False), call_rates)
         (priced.select(*schemas.FACT.fieldNames())
          .withColumn("call_date", F.to_date("call_time"))
+         .hint("rebalance", "call_date")     # else every task writes a small file for every day
          .write.mode("append").partitionBy("call_date").parquet(fact_path))
     finally:
         records.unpersist()

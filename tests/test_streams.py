@@ -15,6 +15,7 @@ from dialbook.streaming import (
     current_dimension, latest_totals, read_fact, start_contract_upsert, start_fact_stream,
     start_running_totals,
 )
+from dialbook.streaming.fact_stream import append_new_records
 from dialbook.streaming.totals import GROUPINGS
 from dialbook.streaming.upsert import bucket_folders, merge_contracts
 
@@ -159,3 +160,19 @@ def test_restart_after_a_stop_while_the_contracts_were_written(spark, sf0001, tm
     _run(start_fact_stream(spark, folders, raw.customers, raw.call_rates, str(tmp_path / "fact"), str(tmp_path / "ckpt")))
     got = read_fact(spark, str(tmp_path / "fact"))
     assert got.where("plan_id is not null").count() > 0
+
+
+def test_a_batch_writes_a_day_in_one_file(spark, tmp_path):
+    customers, rates = _setup(spark)
+    at = F.expr("timestamp_ntz'2021-01-01 00:00:00' + make_dt_interval(id % 3, 0, 0, id)")
+    batch = spark.range(0, 3000, 1, 8).select(
+        F.col("id").cast("string").alias("connection_id"), F.concat(F.lit("01 200 "), F.col("id") % 50).alias("phone_number"),
+        at.alias("call_time"), F.lit(60).alias("duration"), F.lit(1).alias("call_type"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")     # as in a stream
+    try:
+        append_new_records(batch, W.customers_dedup(customers), rates, str(tmp_path / "fact"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(list((tmp_path / "fact").glob("call_date=*/*.parquet"))) == 3
+    assert read_fact(spark, str(tmp_path / "fact")).count() == 3000
