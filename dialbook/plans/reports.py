@@ -33,9 +33,12 @@ def _connections(fact: DataFrame) -> Column:
     return F.col("connections") if "connections" in fact.columns else F.lit(1)
 
 
+def _priced(fact: DataFrame) -> Column:
+    return F.sum("priced") if "priced" in fact.columns else F.count("total_cost")
+
+
 def _mean_cost(fact: DataFrame) -> Column:
-    priced = F.sum("priced") if "priced" in fact.columns else F.count("total_cost")
-    return exact_mean(F.sum(cents(F.col("total_cost"))), priced).alias("avg_cost")
+    return exact_mean(F.sum(cents(F.col("total_cost"))), _priced(fact)).alias("avg_cost")
 
 
 def _calls(fact: DataFrame, alias: str = "total_calls") -> Column:
@@ -51,7 +54,7 @@ def _summary(fact: DataFrame, *keys: str | Column) -> DataFrame:
     names = [key for key in keys if isinstance(key, str)]
     return fact.groupBy(*keys).agg(
         F.max("call_time").alias("last_call"), F.sum("total_cost").cast("decimal(18,2)").alias("total_cost"),
-        F.count(F.lit(1)).alias("connections"), F.count("total_cost").alias("priced"),
+        _calls(fact, "connections"), _priced(fact).alias("priced"),
     ).select(*names, F.col("last_call").alias("call_time"), "total_cost", "connections", "priced")
 
 
@@ -60,6 +63,11 @@ def summary_by_number(fact: DataFrame) -> DataFrame:
     return _summary(fact, "phone_number", "call_type", first_of_month("call_time"))
 
 
+def summary_by_caller(numbers: DataFrame) -> DataFrame:
+    """One row per calling number and call type, from the fact table or its summary by number."""
+    return _summary(numbers, "phone_number", "call_type")
+
+
 def summary_by_day(fact: DataFrame) -> DataFrame:
     """One row per day, part of the day, plan and call type."""
     return _summary(fact, "plan_id", "call_type", F.to_date("call_time"), time_of_day("call_time"))

@@ -53,3 +53,11 @@ def test_written_warehouse_matches_sql(spark, run, table, sql):
     if table == "fact":
         written = written.drop("call_month")
     assert_same(written, tables, sql)
+
+
+def test_summary_by_caller_tells_no_months_apart(spark, run):
+    _, _, folder = run
+    columns = ["sum(connections)", "sum(priced)", "sum(total_cost)", "max(call_time)"]
+    numbers, callers = (spark.read.parquet(f"{folder}/summaries/{name}") for name in ("numbers", "callers"))
+    assert callers.selectExpr(*columns).first() == numbers.selectExpr(*columns).first()
+    assert callers.count() == callers.select("phone_number", "call_type").distinct().count()
